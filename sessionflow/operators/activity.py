@@ -170,8 +170,14 @@ def concurrent_sessions_peak(
     within each ``block_seconds`` block, plus the totals of earlier blocks.
     No window ever holds more than one block of one category.
     """
-    deltas = sessions.select(group_col, F.col("session_start_ts").alias("_sf_t"), F.lit(1).alias("_sf_d")).unionByName(
-        sessions.select(group_col, (F.col("session_end_ts") + 1).alias("_sf_t"), F.lit(-1).alias("_sf_d"))
+    edge = F.explode(
+        F.array(
+            F.struct(F.col("session_start_ts").alias("t"), F.lit(1).alias("d")),
+            F.struct((F.col("session_end_ts") + 1).alias("t"), F.lit(-1).alias("d")),
+        )
+    )
+    deltas = sessions.select(group_col, edge.alias("_sf_x")).select(
+        group_col, F.col("_sf_x.t").alias("_sf_t"), F.col("_sf_x.d").alias("_sf_d")
     )
     per_sec = deltas.groupBy(group_col, "_sf_t").agg(F.sum("_sf_d").alias("_sf_d"))
     per_sec = per_sec.withColumn("_sf_blk", F.floor(F.col("_sf_t") / block_seconds))
@@ -190,10 +196,13 @@ def concurrent_sessions_peak(
     opened = per_sec.join(blocks, on=[group_col, "_sf_blk"], how="inner").select(
         group_col, "_sf_t", (F.col("_sf_local") + F.col("_sf_off")).alias("_sf_open")
     )
-    peak = opened.groupBy(group_col).agg(F.max("_sf_open").alias("peak_sessions"))
-    at = opened.join(peak, on=group_col).where(F.col("_sf_open") == F.col("peak_sessions"))
-    return at.groupBy(group_col, "peak_sessions").agg(F.min("_sf_t").alias("peak_at")).select(
-        group_col, F.col("peak_sessions").cast("long"), F.col("peak_at").cast("long")
+    # The greatest (open, -second) pair gives the peak and its first second.
+    best = opened.groupBy(group_col).agg(F.max(F.struct(F.col("_sf_open").alias("o"), (-F.col("_sf_t")).alias("nt"))).alias("_sf_m")
+    )
+    return best.select(
+        group_col,
+        F.col("_sf_m.o").cast("long").alias("peak_sessions"),
+        (-F.col("_sf_m.nt")).cast("long").alias("peak_at"),
     )
 
 

@@ -14,10 +14,10 @@ rows. Instead, every operator here goes through :func:`fuse_intervals`:
 2. each key's timeline is cut into fixed buckets of ``split_seconds`` and the
    gap rule runs inside each ``(keys, bucket)`` window, which holds at most
    ``split_seconds`` distinct seconds whatever the data volume;
-3. a piece that is neither the first nor the last of its bucket is already a
-   whole session; only the first and last piece of each bucket (at most two
-   per bucket, so bounded by the time span, not by the data) are fused per
-   key in a second, small window.
+3. the pieces are fused per key in a second window. A key has at most one
+   session per ``gap_seconds`` of its time span plus one piece per bucket,
+   so that window is bounded by the time span, not by the key's share of
+   the data.
 
 Intervals that are longer than a bucket (stored sessions) are clipped into
 per-bucket segments that touch at bucket edges, so the same two steps fuse
@@ -45,9 +45,7 @@ GAP_SECONDS = 300
 SPLIT_SECONDS = 3600
 
 # Internal column names; prefixed so they never clash with user columns.
-_S, _E, _B, _P, _PE, _NEW, _FS, _EDGE = (
-    "_sf_s", "_sf_e", "_sf_b", "_sf_p", "_sf_pe", "_sf_new", "_sf_fs", "_sf_edge",
-)
+_S, _E, _B, _P, _PE, _NEW, _FS = ("_sf_s", "_sf_e", "_sf_b", "_sf_p", "_sf_pe", "_sf_new", "_sf_fs")
 
 
 def _keys(keys: Sequence[str] | str) -> list[str]:
@@ -156,29 +154,22 @@ def fuse_intervals(
         *[F.sum(m).alias(m) for m in sums],
         *[F.coalesce(F.sum(F.when(F.col(_S) == F.col(_P), F.col(m))), F.lit(0)).alias(m) for m in start_sums],
     )
-    wb = Window.partitionBy(*k, _B)
-    pieces = pieces.withColumn(
-        _EDGE, (F.col(_P) == F.min(_P).over(wb)) | (F.col(_P) == F.max(_P).over(wb))
-    )
 
-    # Step 2: only the first and last piece of a bucket can reach another bucket.
-    edges = pieces.where(F.col(_EDGE))
+    # Step 2: fuse the pieces of a key across buckets. A key has at most one
+    # session per gap of its time span plus one piece per bucket, so this
+    # window is bounded by time, not by the key's share of the rows.
     wk = Window.partitionBy(*k).orderBy(_P)
     prev_end = F.max(_PE).over(wk.rowsBetween(Window.unboundedPreceding, -1))
-    edges = edges.withColumn(_NEW, prev_end.isNull() | (F.col(_P) - prev_end > gap_seconds))
-    edges = edges.withColumn(
+    pieces = pieces.withColumn(_NEW, prev_end.isNull() | (F.col(_P) - prev_end > gap_seconds))
+    pieces = pieces.withColumn(
         _FS, F.max(F.when(F.col(_NEW), F.col(_P))).over(wk.rowsBetween(Window.unboundedPreceding, 0))
     )
-    fused = edges.groupBy(*k, _FS).agg(
+    fused = pieces.groupBy(*k, _FS).agg(
         F.max(_PE).alias("session_end_ts"),
         *[F.sum(m).alias(m) for m in sums],
         *[F.sum(F.when(F.col(_P) == F.col(_FS), F.col(m)).otherwise(F.lit(0))).alias(m) for m in start_sums],
     ).withColumnRenamed(_FS, "session_start_ts")
-    interior = pieces.where(~F.col(_EDGE)).select(
-        *k, F.col(_P).alias("session_start_ts"), F.col(_PE).alias("session_end_ts"), *measures
-    )
-    cols = [*k, "session_start_ts", "session_end_ts", *measures]
-    return interior.select(*cols).unionByName(fused.select(*cols))
+    return fused.select(*k, "session_start_ts", "session_end_ts", *measures)
 
 
 # --------------------------------------------------------------------------
@@ -263,10 +254,12 @@ def assign_sessions(
     start_col: str = "session_start_ts",
     end_col: str = "session_end_ts",
     split_seconds: int = SPLIT_SECONDS,
+    open_ended: bool = False,
 ) -> DataFrame:
     """Pair each event with every session of equal keys whose interval holds it.
 
-    ``start <= ts <= end``; a null end is open. The range join runs as an
+    ``start <= ts <= end``. With ``open_ended=True`` a null end is open (as in
+    a border table); otherwise rows with a null end match nothing. The range join runs as an
     equi-join on ``(keys, time bucket)``: each session is listed once per
     bucket it touches, so an event meets only the few sessions near its
     bucket instead of every session of its key. Sessions with an open end are
@@ -276,17 +269,56 @@ def assign_sessions(
     """
     k = _keys(keys)
     closed = session_table.where(F.col(end_col).isNotNull())
-    opened = session_table.where(F.col(end_col).isNull())
     sb = closed.withColumn(
         _B, F.explode(F.sequence(_bucket(start_col, split_seconds), _bucket(end_col, split_seconds)))
     )
     eb = events.withColumn(_B, _bucket(ts_col, split_seconds))
     inside = (F.col(ts_col) >= F.col(start_col)) & (F.col(ts_col) <= F.col(end_col))
     hit_closed = eb.join(sb, on=[*k, _B], how="inner").where(inside).drop(_B)
+    if not open_ended:
+        return hit_closed
+    opened = session_table.where(F.col(end_col).isNull())
     hit_open = events.join(opened, on=k, how="inner").where(F.col(ts_col) >= F.col(start_col))
     return hit_closed.unionByName(hit_open)
 
 
+def _tag_with_sessions(
+    events: DataFrame,
+    keys: Sequence[str],
+    gap_seconds: int,
+    time_col: str,
+    split_seconds: int,
+    on_invalid: str,
+    random_ids: bool,
+) -> DataFrame:
+    k = _keys(keys)
+    cols = events.columns
+    ev = valid_events(events, k, time_col, "_sf_t", on_invalid)
+    s = sessions_from_valid(ev, k, gap_seconds, "_sf_t", split_seconds)
+    # Ids and texts are made once per session, before the join, not per event.
+    ident = random_session_id() if random_ids else session_id(k, "session_start_ts")
+    s = s.select(
+        *k,
+        F.col("session_start_ts").alias("_sf_ss"),
+        F.col("session_end_ts").alias("_sf_se"),
+        ident.alias("session_id"),
+        format_session_time("session_start_ts").alias("_sf_ss_text"),
+        format_session_time("session_end_ts").alias("_sf_se_text"),
+    )
+    if random_ids:
+        # Freeze the drawn ids: a recomputation after a lost executor must
+        # not give the same session a second id.
+        shared_dir(events.sparkSession)
+        s = s.checkpoint(eager=True)
+    tagged = assign_sessions(ev, s, k, "_sf_t", "_sf_ss", "_sf_se", split_seconds)
+    return tagged.select(
+        *cols,
+        "session_id",
+        F.col("_sf_ss_text").alias("session_start_ts"),
+        F.col("_sf_se_text").alias("session_end_ts"),
+    )
+
+
 def sessionize_events(
     events: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -299,20 +331,10 @@ def sessionize_events(
 
     All input columns pass through, then ``session_id`` (``#k1#k2#start``),
     ``session_start_ts`` and ``session_end_ts`` as ``yyyy-MM-dd HH:mm:ss``.
+    Sessions are built from distinct seconds (:func:`fuse_intervals`) and
+    the events are tagged through the bucketed range join.
     """
-    k = _keys(keys)
-    cols = events.columns
-    ev = valid_events(events, k, time_col, "_sf_t", on_invalid)
-    s = sessions_from_valid(ev, k, gap_seconds, "_sf_t", split_seconds).select(
-        *k, F.col("session_start_ts").alias("_sf_ss"), F.col("session_end_ts").alias("_sf_se")
-    )
-    tagged = assign_sessions(ev, s, k, "_sf_t", "_sf_ss", "_sf_se", split_seconds)
-    return tagged.select(
-        *cols,
-        session_id(k, "_sf_ss").alias("session_id"),
-        format_session_time("_sf_ss").alias("session_start_ts"),
-        format_session_time("_sf_se").alias("session_end_ts"),
-    )
+    return _tag_with_sessions(events, keys, gap_seconds, time_col, split_seconds, on_invalid, False)
 
 
 def sessionize_events_agg(
@@ -325,31 +347,11 @@ def sessionize_events_agg(
 ) -> DataFrame:
     """The same tagging as :func:`sessionize_events`, with a random id per session.
 
-    Sessions are built by grouping (:func:`fuse_intervals`), each session row
-    draws one UUID, and the events are tagged through the bucketed range
-    join, so every event of a session carries the same id. Ids change between
-    runs. The session rows are checkpointed before the join so that a
-    recomputation after a lost executor cannot draw different ids for the
-    same session.
+    Each session row draws one UUID, so every event of a session carries the
+    same id and no two sessions share one. Ids change between runs. The
+    session rows are checkpointed to the shared folder before the join.
     """
-    k = _keys(keys)
-    cols = events.columns
-    ev = valid_events(events, k, time_col, "_sf_t", on_invalid)
-    s = sessions_from_valid(ev, k, gap_seconds, "_sf_t", split_seconds).select(
-        *k,
-        F.col("session_start_ts").alias("_sf_ss"),
-        F.col("session_end_ts").alias("_sf_se"),
-        random_session_id().alias("_sf_id"),
-    )
-    shared_dir(events.sparkSession)
-    s = s.checkpoint(eager=True)
-    tagged = assign_sessions(ev, s, k, "_sf_t", "_sf_ss", "_sf_se", split_seconds)
-    return tagged.select(
-        *cols,
-        F.col("_sf_id").alias("session_id"),
-        format_session_time("_sf_ss").alias("session_start_ts"),
-        format_session_time("_sf_se").alias("session_end_ts"),
-    )
+    return _tag_with_sessions(events, keys, gap_seconds, time_col, split_seconds, on_invalid, True)
 
 
 # --------------------------------------------------------------------------
@@ -357,24 +359,14 @@ def sessionize_events_agg(
 # --------------------------------------------------------------------------
 
 
-def _next_start(sess: DataFrame, k: list[str], split_seconds: int) -> DataFrame:
+def _next_start(sess: DataFrame, k: list[str]) -> DataFrame:
     """Add ``_sf_next``: the start of the key's next session, or null.
 
-    Within a start bucket a key has at most ``split/gap + 1`` sessions, so the
-    ``lead`` there is small; the last session of a bucket takes the first
-    start of the key's next non-empty bucket from a per-bucket table.
+    Sessions of a key are more than a gap apart, so a key has at most one
+    per gap of its time span; this window is bounded by time, not data.
     """
-    sb = sess.withColumn(_B, _bucket("session_start_ts", split_seconds))
-    w = Window.partitionBy(*k, _B).orderBy("session_start_ts")
-    sb = sb.withColumn("_sf_lead", F.lead("session_start_ts").over(w))
-    firsts = sb.groupBy(*k, _B).agg(F.min("session_start_ts").alias("_sf_first"))
-    firsts = firsts.withColumn(
-        "_sf_next_first", F.lead("_sf_first").over(Window.partitionBy(*k).orderBy(_B))
-    ).drop("_sf_first")
-    out = sb.join(firsts, on=[*k, _B], how="inner")
-    return out.withColumn("_sf_next", F.coalesce("_sf_lead", "_sf_next_first")).drop(
-        _B, "_sf_lead", "_sf_next_first"
-    )
+    w = Window.partitionBy(*k).orderBy("session_start_ts")
+    return sess.withColumn("_sf_next", F.lead("session_start_ts").over(w))
 
 
 def session_borders(
@@ -393,7 +385,7 @@ def session_borders(
     k = _keys(keys)
     ev = valid_events(events, k, time_col, on_invalid=on_invalid)
     s = sessions_from_valid(ev, k, gap_seconds, "event_ts", split_seconds).select(*k, "session_start_ts")
-    s = _next_start(s, k, split_seconds)
+    s = _next_start(s, k)
     return s.select(
         session_id(k, "session_start_ts").alias("session_id"),
         *k,
