@@ -53,16 +53,19 @@ def exact_lower_quantiles(
     value_col: str,
     quantiles: Mapping[str, float],
     count_col: str | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Exact lower quantiles per group: the smallest value ``v`` such that at
     least ``q * n`` of the group's ``n`` values are ``<= v``.
 
     Values are first counted per ``(group, value)`` (a partial aggregate), so
     the ordered window per group holds one row per distinct value, not one
-    per input row. ``count_col`` names the optional group size output.
+    per input row. ``count_col`` names the optional group size output;
+    ``weight_col`` takes rows that are already counts of their value.
     """
     g = list(group_cols)
-    hist = df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_sf_c"))
+    weight = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    hist = df.groupBy(*g, value_col).agg(weight.alias("_sf_c"))
     w = Window.partitionBy(*g).orderBy(value_col)
     hist = hist.withColumn(
         "_sf_cum", F.sum("_sf_c").over(w.rowsBetween(Window.unboundedPreceding, 0))
