@@ -210,3 +210,39 @@ def top_products(product_sessions: DataFrame, n: int = TOP_N) -> DataFrame:
     return ranked.where(F.col("product_rank") <= n).select(
         "category", "product", "total_session_duration_sec", "product_rank"
     )
+
+
+def approx_top_products(
+    events: DataFrame,
+    n: int = TOP_N,
+    gap_seconds: int = 300,
+    split_seconds: int = 3600,
+    keys: Sequence[str] = ("user_id", "category", "product"),
+) -> DataFrame:
+    """Approximate top ``n`` products per category by time in product sessions.
+
+    A product session's length is the sum of its idle gaps of at most
+    ``gap_seconds`` between consecutive event seconds. Here those gaps are
+    summed inside each ``(keys, time bucket)`` only, with no fusing across
+    buckets: one pass of bounded windows (at most ``split_seconds`` distinct
+    seconds each) and a top-``n`` group limit. A session that crosses a
+    bucket edge loses the one gap across it, so each total is low by at most
+    ``gap_seconds`` per edge crossed, and never high.
+    """
+    from sessionflow.operators import sessions as S
+
+    k = list(keys)
+    ev = S.valid_events(events, k)
+    sec = ev.groupBy(*k, F.floor(F.col("event_ts") / split_seconds).alias("_sf_b"), "event_ts").agg(
+        F.count(F.lit(1)).alias("_sf_n")
+    )
+    w = Window.partitionBy(*k, "_sf_b").orderBy("event_ts")
+    gap = F.col("event_ts") - F.lag("event_ts").over(w)
+    sec = sec.withColumn("_sf_g", F.when(gap <= gap_seconds, gap).otherwise(F.lit(0)))
+    totals = sec.groupBy("category", "product").agg(
+        F.sum("_sf_g").cast("long").alias("total_session_duration_sec")
+    )
+    ranked = rank_products(totals)
+    return ranked.where(F.col("product_rank") <= n).select(
+        "category", "product", "total_session_duration_sec", "product_rank"
+    )

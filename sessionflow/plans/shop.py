@@ -186,3 +186,8 @@ APPROX_DISTINCT_USERS_PER_CATEGORY_SQL = f"""
 SELECT category, count(*) AS events, count(DISTINCT user_id) AS approx_users
 FROM {Q.valid_sql('shop_events', UC)} GROUP BY category
 """
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top 10 products per category by product-session time."""
+    return R.approx_top_products(_shop(spark, data_dir))
