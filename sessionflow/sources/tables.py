@@ -11,9 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 _log = logging.getLogger(__name__)
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` as a DataFrame (lazy; scans are pruned)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """``<data_dir>/<name>.parquet`` as a DataFrame (lazy; scans are pruned).
+
+    With ``spread`` an input that arrives in fewer splits than the cluster
+    has cores (one large row group, say) is spread round-robin right after
+    the scan, so per-row parsing and partial aggregation use every core. A
+    large input has far more splits than cores and is left as it is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

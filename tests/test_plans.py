@@ -20,7 +20,8 @@ def shop(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
     if not os.path.isdir(path):
         pytest.skip("no sf0.001 tables")
-    return load_table(spark, path, "shop_events")
+    # The plain scan: spreading a one-split input adds a round-robin exchange.
+    return load_table(spark, path, "shop_events", spread=False)
 
 
 def test_sessions_plan(shop):
