@@ -359,14 +359,19 @@ def sessionize_events_agg(
 # --------------------------------------------------------------------------
 
 
-def _next_start(sess: DataFrame, k: list[str]) -> DataFrame:
-    """Add ``_sf_next``: the start of the key's next session, or null.
+def next_session_border(
+    session_table: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    start_col: str = "session_start_ts",
+    out_col: str = "session_border_ts",
+) -> DataFrame:
+    """Add ``out_col``: the key's next session start minus one second, or null.
 
     Sessions of a key are more than a gap apart, so a key has at most one
     per gap of its time span; this window is bounded by time, not data.
     """
-    w = Window.partitionBy(*k).orderBy("session_start_ts")
-    return sess.withColumn("_sf_next", F.lead("session_start_ts").over(w))
+    w = Window.partitionBy(*_keys(keys)).orderBy(start_col)
+    return session_table.withColumn(out_col, F.lead(start_col).over(w) - 1)
 
 
 def session_borders(
@@ -385,12 +390,12 @@ def session_borders(
     k = _keys(keys)
     ev = valid_events(events, k, time_col, on_invalid=on_invalid)
     s = sessions_from_valid(ev, k, gap_seconds, "event_ts", split_seconds).select(*k, "session_start_ts")
-    s = _next_start(s, k)
+    s = next_session_border(s, k)
     return s.select(
         session_id(k, "session_start_ts").alias("session_id"),
         *k,
         "session_start_ts",
-        (F.col("_sf_next") - 1).alias("session_end_ts"),
+        F.col("session_border_ts").alias("session_end_ts"),
     )
 
 
@@ -460,6 +465,44 @@ def session_event_lists(
     )
 
 
+def session_bounds(
+    tagged: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    ts_col: str = "event_ts",
+    start_col: str = "session_start_ts",
+) -> DataFrame:
+    """Collapse session-tagged events to one row per keys and session id.
+
+    Columns: keys, ``session_id``, ``session_start_ts`` (least start among
+    the rows), ``first_event_ts``, ``last_event_ts`` and ``pairs`` (rows).
+    A plain aggregate: partial results combine map-side.
+    """
+    return tagged.groupBy(*_keys(keys), "session_id").agg(
+        F.min(start_col).alias("session_start_ts"),
+        F.min(ts_col).alias("first_event_ts"),
+        F.max(ts_col).alias("last_event_ts"),
+        F.count(F.lit(1)).alias("pairs"),
+    )
+
+
+def session_end_per_event(
+    tagged: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    ts_col: str = "event_ts",
+    start_col: str = "session_start_ts",
+    out_col: str = "session_end_ts",
+) -> DataFrame:
+    """Put each session's last event second on every one of its rows.
+
+    Sessions are told apart by keys and start (never by id alone, since ids
+    can collide). The end is a partial aggregate per session joined back on
+    the same columns, so a very long session is never sorted in one task.
+    """
+    k = [*_keys(keys), start_col]
+    ends = tagged.groupBy(*k).agg(F.max(ts_col).alias(out_col))
+    return tagged.join(ends, on=k, how="inner")
+
+
 def explode_sessions(session_lists: DataFrame, events_col: str = "events") -> DataFrame:
     """One row per member event of session rows that carry an event list."""
     others = [c for c in session_lists.columns if c != events_col]

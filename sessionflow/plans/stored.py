@@ -4,7 +4,6 @@ and jobs that match new events against them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionflow.operators import reports as R
 from sessionflow.operators import sessions as S
@@ -133,12 +132,7 @@ def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = S.valid_events(load_table(spark, data_dir, "shop_events"), UC).select(*UC, "event_ts")
     st = load_table(spark, data_dir, "prior_sessions")
     pairs = S.assign_sessions(ev, st, UC, "event_ts")
-    return pairs.groupBy("user_id", "category", "session_id").agg(
-        F.min("session_start_ts").alias("session_start_ts"),
-        F.min("event_ts").alias("first_event_ts"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.count(F.lit(1)).alias("pairs"),
-    )
+    return S.session_bounds(pairs, UC)
 
 
 SESSION_BOUNDS_SQL = f"""

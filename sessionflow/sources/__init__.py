@@ -5,6 +5,7 @@ from sessionflow.sources.event_log import (
     EVENT_SCHEMA,
     parse_event_lines,
     read_event_log,
+    read_events,
     to_events,
 )
 from sessionflow.sources.report_files import read_report, write_report
@@ -17,6 +18,7 @@ __all__ = [
     "load_table",
     "parse_event_lines",
     "read_event_log",
+    "read_events",
     "read_report",
     "shared_dir",
     "to_events",

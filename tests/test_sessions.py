@@ -131,3 +131,34 @@ def test_extend_sessions_bridge_event(spark):
     ev = _events(spark, [("u", "c", _t(300))])
     rows = [(r.session_start_ts, r.session_end_ts, r.new_events) for r in S.extend_sessions(st, ev).collect()]
     assert rows == [(1772409600, 1772410200, 1)]
+
+
+def test_operator_pieces_agree(sample_events):
+    sess = S.sessions(sample_events)
+    border = {(r.user_id, r.category, r.session_start_ts): r.session_border_ts
+              for r in S.next_session_border(sess).collect()}
+    assert border[("user 100", "mobile phones", epoch_of("06:49"))] == epoch_of("13:09")
+    assert border[("user 100", "books", epoch_of("00:02"))] is None
+    ev = S.valid_events(sample_events)
+    tagged = S.assign_sessions(ev, sess.select("user_id", "category", "session_id", "session_start_ts", "session_end_ts"))
+    bounds = {(r.user_id, r.category, r.session_id): (r.first_event_ts, r.last_event_ts, r.pairs)
+              for r in S.session_bounds(tagged).collect()}
+    assert bounds[("user 100", "books", "#user 100#books#1519905602")] == (epoch_of("00:02"), epoch_of("06:15"), 8)
+    ends = S.session_end_per_event(tagged.drop("session_end_ts"), out_col="session_end_ts")
+    assert {(r.session_id, r.session_end_ts) for r in ends.collect()} == {
+        (r.session_id, r.session_end_ts) for r in sess.collect()}
+
+
+def test_event_lists_round_trip(sample_events):
+    lists = S.session_event_lists(sample_events)
+    back = S.explode_sessions(lists).select("user_id", "category", "product", "event_time", "event_type")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(
+        (r.user_id, r.category, r.product, r.event_time, r.event_type) for r in sample_events.collect())
+
+
+def test_on_invalid_error(spark):
+    import pytest
+
+    ev = _events(spark, [("u", "c", "nope")])
+    with pytest.raises(Exception):
+        S.sessions(ev, on_invalid="error").collect()
