@@ -206,6 +206,47 @@ def concurrent_sessions_peak(
     )
 
 
+FUNNEL_STEPS = ("page_view", "add_to_cart", "checkout_start", "purchase")
+FUNNEL_COLUMNS = ("viewed", "carted", "checked_out", "purchased")
+
+
+def session_funnel(
+    events: DataFrame,
+    steps: Sequence[str] = FUNNEL_STEPS,
+    names: Sequence[str] = FUNNEL_COLUMNS,
+    keys: Sequence[str] = ("user_id", "category"),
+    gap_seconds: int = S.GAP_SECONDS,
+    split_seconds: int = S.SPLIT_SECONDS,
+) -> DataFrame:
+    """Per category, sessions and how many contain each funnel step and all before it.
+
+    A session reaches step ``k`` when it holds at least one event of every
+    step up to ``k`` (order inside the session is not required).
+    ``purchase_rate`` is the share of sessions reaching the last step. The
+    event types are reduced to one flag row per ``(keys, second)`` before
+    they are matched to sessions, and flags are combined by aggregates.
+    """
+    k = list(keys)
+    ev = S.valid_events(events, k)
+    sess = S.sessions_from_valid(ev, k, gap_seconds, "event_ts", split_seconds).select(
+        *k, F.col("session_start_ts").alias("_sf_ss"), F.col("session_end_ts").alias("_sf_se")
+    )
+    flags = ev.groupBy(*k, "event_ts").agg(
+        *[F.max((F.col("event_type") == step).cast("int")).alias(f"_sf_f{i}") for i, step in enumerate(steps)]
+    )
+    tagged = S.assign_sessions(flags, sess, k, "event_ts", "_sf_ss", "_sf_se", split_seconds)
+    per_session = tagged.groupBy(*k, "_sf_ss").agg(
+        *[F.coalesce(F.max(f"_sf_f{i}"), F.lit(0)).alias(f"_sf_f{i}") for i in range(len(steps))]
+    )
+    reached = []
+    cond = F.lit(True)
+    for i in range(len(steps)):
+        cond = cond & (F.col(f"_sf_f{i}") == 1)
+        reached.append(F.count_if(cond).alias(names[i]))
+    out = per_session.groupBy("category").agg(F.count(F.lit(1)).alias("sessions"), *reached)
+    return out.withColumn("purchase_rate", (F.col(names[-1]) / F.col("sessions")).cast("double"))
+
+
 __all__ = [
     "category_daily_sessions",
     "concurrent_sessions_peak",
@@ -214,6 +255,7 @@ __all__ = [
     "hourly_active_users",
     "median_duration_by_category_day",
     "returning_users_per_category",
+    "session_funnel",
     "sessions_by_user",
     "single_event_session_share",
     "user_session_summary",

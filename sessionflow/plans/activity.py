@@ -152,3 +152,25 @@ SELECT category, CAST(max(open) AS BIGINT) AS peak_sessions,
        CAST(arg_min(t, struct_pack(neg := -open, t := t)) AS BIGINT) AS peak_at
 FROM o GROUP BY category
 """
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, sessions reaching view, cart, checkout and purchase."""
+    return A.session_funnel(load_table(spark, data_dir, "shop_events"))
+
+
+SESSION_FUNNEL_SQL = f"""
+SELECT category, count(*) AS sessions,
+  count(*) FILTER (WHERE v) AS viewed,
+  count(*) FILTER (WHERE v AND c) AS carted,
+  count(*) FILTER (WHERE v AND c AND k) AS checked_out,
+  count(*) FILTER (WHERE v AND c AND k AND p) AS purchased,
+  CAST(count(*) FILTER (WHERE v AND c AND k AND p) AS DOUBLE) / count(*) AS purchase_rate
+FROM (SELECT category, user_id, s_start,
+        coalesce(bool_or(event_type = 'page_view'), false) AS v,
+        coalesce(bool_or(event_type = 'add_to_cart'), false) AS c,
+        coalesce(bool_or(event_type = 'checkout_start'), false) AS k,
+        coalesce(bool_or(event_type = 'purchase'), false) AS p
+      FROM {Q.tagged_sql('shop_events', UC)} GROUP BY ALL)
+GROUP BY category
+"""

@@ -51,6 +51,7 @@ CASES = {
     "heavy_users": (activity.heavy_users, activity.HEAVY_USERS_SQL),
     "hourly_active_users": (activity.hourly_active_users, activity.HOURLY_ACTIVE_USERS_SQL),
     "concurrent_sessions_peak": (activity.concurrent_sessions_peak, activity.CONCURRENT_SESSIONS_PEAK_SQL),
+    "session_funnel": (activity.session_funnel, activity.SESSION_FUNNEL_SQL),
     "quarantine_invalid_events": (quality.quarantine_invalid_events, quality.QUARANTINE_INVALID_EVENTS_SQL),
     "line_shape_report": (quality.line_shape_report, quality.LINE_SHAPE_REPORT_SQL),
     "duplicate_event_rows": (quality.duplicate_event_rows, quality.DUPLICATE_EVENT_ROWS_SQL),
