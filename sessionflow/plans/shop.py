@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions import epoch_date
 from sessionflow.operators import reports as R
 from sessionflow.operators import sessions as S
 from sessionflow.plans import sql as Q
