@@ -24,7 +24,7 @@ from sessionflow.sources.tables import shared_dir
 UC = ("user_id", "category")
 
 # The batch functions below run in Python workers, which need not have this
-# package installed: ship their code with the task instead of a reference.
+# package installed: ship their code with the task instead of importing it by name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL that states what a job returns.
+"""Building blocks for the DuckDB SQL that states what a job returns.
 
 The SQL is written for DuckDB over the same tables (registered as views
 under their table names). It uses a formulation different from the Spark

@@ -1,4 +1,4 @@
-"""Each job over the test tables against its DuckDB reference SQL.
+"""Each job over the test tables against the DuckDB SQL that states its result.
 
 Runs on the smallest scale and on the copy with nulls, repeated rows and
 repeated keys, when those folders exist under ``TEST_DATA_DIR``.
@@ -70,7 +70,7 @@ def _folders(root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_its_sql(spark, data_dir, name):
     fn, sql = CASES[name]
     folders = _folders(data_dir)
     if not folders:
