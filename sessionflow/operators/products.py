@@ -135,7 +135,7 @@ def co_session_rank(
     nodes: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
+    max_iterations: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of products per category over the weighted co-session graph.
@@ -144,9 +144,15 @@ def co_session_rank(
     in both directions; ``nodes`` holds (category, product). A walk follows
     an edge in proportion to its weight with probability ``damping``, and
     otherwise (or from a product with no edges) jumps to a uniform product
-    of its category. Power iteration runs as Spark joins and aggregates; the
-    ranks are checkpointed every ``check_every`` steps, which also cuts the
-    lineage, and iteration stops once no score moves by ``tolerance``.
+    of its category.
+
+    Because a product without edges jumps to the same uniform distribution
+    as the teleport, the scores are the normalized fixed point of the leaky
+    iteration ``y = (1 - d) / N + d * (flow along edges)``, in which mass at
+    such products simply drains away. Each step is then one join and one
+    aggregate; the scores are checkpointed every ``check_every`` steps
+    (which also cuts the lineage), and iteration stops once no score moves
+    by more than ``tolerance``. Scores are normalized per category at the end.
     """
     shared_dir(pairs.sparkSession)
     both = pairs.select("category", F.col("product_a").alias("src"), F.col("product_b").alias("dst"), "sessions")
@@ -155,41 +161,22 @@ def co_session_rank(
     )
     wsum = both.groupBy("category", "src").agg(F.sum("sessions").alias("_sf_w"))
     edges = both.join(wsum, on=["category", "src"]).select(
-        "category", "src", "dst", (F.col("sessions") / F.col("_sf_w")).alias("p")
+        "category", F.col("src").alias("node"), "dst", (F.col("sessions") / F.col("_sf_w")).alias("p")
     ).checkpoint()
     n = nodes.select("category", F.col("product").alias("node")).distinct()
     size = n.groupBy("category").agg(F.count(F.lit(1)).cast("double").alias("_sf_n"))
-    has_out = wsum.select("category", F.col("src").alias("node"), F.lit(True).alias("_sf_out"))
-    base = (
-        n.join(size, "category")
-        .join(has_out, on=["category", "node"], how="left")
-        .select("category", "node", "_sf_n", F.coalesce("_sf_out", F.lit(False)).alias("_sf_out"))
-        .checkpoint()
-    )
-    rank = base.select("category", "node", (F.lit(1.0) / F.col("_sf_n")).alias("score"))
-
-    # Every node appears with a zero inflow, so each step's output covers
-    # all nodes; a node without edges sends its whole score to a null
-    # target, which a window spreads over its category.
-    zero = base.select("category", F.col("node").alias("dst"), "_sf_n", F.lit(0.0).alias("_sf_f"))
+    # Every node with its teleport share; a node without in-edges keeps just that.
+    base = n.join(size, "category").select(
+        "category", F.col("node").alias("dst"), (F.lit(1 - damping) / F.col("_sf_n")).alias("_sf_f")
+    ).checkpoint()
+    rank = base.select("category", F.col("dst").alias("node"), F.col("_sf_f").alias("score"))
 
     def step(r: DataFrame) -> DataFrame:
-        out = r.join(edges.withColumnRenamed("src", "node"), ["category", "node"], "left").select(
-            "category", "dst", F.lit(None).cast("double").alias("_sf_n"),
-            (F.col("score") * F.coalesce("p", F.lit(1.0))).alias("_sf_f"),
+        flow = r.join(edges, ["category", "node"]).select(
+            "category", "dst", (F.lit(damping) * F.col("score") * F.col("p")).alias("_sf_f")
         )
-        summed = out.unionByName(zero).groupBy("category", "dst").agg(
-            F.sum("_sf_f").alias("_sf_in"), F.max("_sf_n").alias("_sf_n")
-        )
-        wc = Window.partitionBy("category")
-        summed = summed.withColumn("_sf_dang", F.sum(F.when(F.col("dst").isNull(), F.col("_sf_in"))).over(wc))
-        return summed.where(F.col("dst").isNotNull()).select(
-            "category",
-            F.col("dst").alias("node"),
-            (
-                F.lit(1 - damping) / F.col("_sf_n")
-                + F.lit(damping) * (F.col("_sf_in") + F.coalesce("_sf_dang", F.lit(0.0)) / F.col("_sf_n"))
-            ).alias("score"),
+        return flow.unionByName(base).groupBy("category", "dst").agg(F.sum("_sf_f").alias("score")).select(
+            "category", F.col("dst").alias("node"), "score"
         )
 
     done = 0
@@ -204,4 +191,7 @@ def co_session_rank(
         ).first()[0]
         if moved is None or moved < tolerance:
             break
-    return rank.select("category", F.col("node").alias("product"), "score")
+    total = rank.groupBy("category").agg(F.sum("score").alias("_sf_t"))
+    return rank.join(total, "category").select(
+        "category", F.col("node").alias("product"), (F.col("score") / F.col("_sf_t")).alias("score")
+    )
