@@ -158,6 +158,15 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.duration_quantiles(S.sessions(_shop(spark, data_dir), UC), qs)
 
 
+SESSION_DURATION_QUANTILES_SQL = f"""
+SELECT category, count(*) AS sessions,
+       CAST(quantile_disc(d, 0.25) AS BIGINT) AS p25, CAST(quantile_disc(d, 0.5) AS BIGINT) AS p50,
+       CAST(quantile_disc(d, 0.9) AS BIGINT) AS p90, CAST(quantile_disc(d, 0.99) AS BIGINT) AS p99
+FROM (SELECT category, session_end_ts - session_start_ts AS d FROM {Q.sessions_sql('shop_events', UC)})
+GROUP BY category
+"""
+
+
 def approx_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per session-length band and category."""
     return R.approx_duration_histogram(S.sessions(_shop(spark, data_dir), UC))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionflow.plans import activity, export, job, products, quality, shop, store, stored
 from tests.oracle import compare, duckdb_rows
@@ -30,6 +31,7 @@ CASES = {
     "sessionize_events": (shop.sessionize_events, shop.SESSIONIZE_EVENTS_SQL),
     "session_duration_bands": (shop.session_duration_bands, shop.SESSION_DURATION_BANDS_SQL),
     "exact_median_session_duration": (shop.exact_median_session_duration, shop.EXACT_MEDIAN_SESSION_DURATION_SQL),
+    "session_duration_quantiles": (shop.session_duration_quantiles, shop.SESSION_DURATION_QUANTILES_SQL),
     "median_session_duration": (stored.median_session_duration, stored.MEDIAN_SESSION_DURATION_SQL),
     "duration_histogram": (stored.duration_histogram, stored.DURATION_HISTOGRAM_SQL),
     "time_on_product": (stored.time_on_product, stored.TIME_ON_PRODUCT_SQL),
@@ -107,3 +109,32 @@ def test_approximate_jobs_within_bounds(spark, data_dir):
     got = {r.category: r.approx_users for r in shop.approx_distinct_users_per_category(spark, folder).collect()}
     assert set(got) == set(want)
     assert all(abs(got[c] - want[c]) <= 0.05 * want[c] for c in want)
+
+
+def test_report_with_random_ids_matches_apart_from_id(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    df = job.report_sessionized_events_agg(spark, folder)
+    ok, msg = compare(df, folder, job.REPORT_SESSIONIZED_EVENTS_SQL, drop=("session_id",))
+    assert ok, msg
+    ids = df.groupBy("user_id", "category", "session_start_ts").agg(F.count_distinct("session_id").alias("n"))
+    assert ids.where("n <> 1").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quantiles_and_approx_histogram_against_exact(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    sessions_sql = f"SELECT category, session_end_ts - session_start_ts AS d FROM ({shop.SESSIONS_BY_USER_CATEGORY_SQL})"
+    _, rows = duckdb_rows(path, f"""
+        SELECT category, count(*), quantile_disc(d, 0.25), quantile_disc(d, 0.5),
+               quantile_disc(d, 0.9), quantile_disc(d, 0.99)
+        FROM ({sessions_sql}) GROUP BY category""")
+    exact = {r[0]: tuple(int(x) for x in r[1:]) for r in rows}
+    got = {r.category: (r.sessions, r.p25, r.p50, r.p90, r.p99) for r in shop.session_duration_quantiles(spark, path).collect()}
+    assert got == exact  # every category holds far fewer than 10,000 sessions, so the sketch is exact
+    _, hist = duckdb_rows(path, shop.APPROX_DURATION_HISTOGRAM_SQL)
+    want = {r[0]: r[1:] for r in hist}
+    approx = {r.category: tuple(r)[1:] for r in shop.approx_duration_histogram(spark, path).collect()}
+    assert set(approx) == set(want)
+    for c, w in want.items():
+        for a, b in zip(approx[c], w):
+            assert (a == 0) == (b == 0) and abs(a - b) <= 0.05 * b
