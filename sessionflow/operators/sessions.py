@@ -117,7 +117,7 @@ def fuse_intervals(
     ``session_end_ts`` (greatest end), each column of ``sums`` summed over its
     intervals and each column of ``start_sums`` summed over the intervals that
     start at the session start. ``points=True`` promises start == end, which
-    skips the clipping step.
+    skips the clipping step (the caller has already made the points distinct).
     """
     if gap_seconds < 0 or split_seconds <= 0:
         raise ValueError("gap_seconds must be >= 0 and split_seconds > 0")
@@ -129,6 +129,9 @@ def fuse_intervals(
     if points:
         seg = iv.withColumn(_B, _bucket(_S, split_seconds))
     else:
+        # Identical intervals (repeated rows) collapse map-side first, so a
+        # group of copies never lands whole in one window.
+        iv = iv.groupBy(*k, _S, _E).agg(*[F.sum(m).alias(m) for m in measures]) if measures else iv.distinct()
         first_b = _bucket(_S, split_seconds)
         seg = iv.withColumn("_sf_b0", first_b).withColumn(
             _B, F.explode(F.sequence(first_b, _bucket(_E, split_seconds)))
