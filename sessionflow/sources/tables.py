@@ -24,11 +24,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Round-robin ``df`` over all cores when its scan has fewer splits.
+
+    Sessions without access to the split count (a remote client, say) get
+    ``df`` back unchanged.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def shared_dir(spark: SparkSession) -> str:
