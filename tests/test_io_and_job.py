@@ -57,6 +57,7 @@ def test_read_event_log_files(spark, tmp_path):
 
 
 def test_write_report_round_trip(spark, tmp_path):
+    # Made-up rows with padding, quotes, commas, a leading # and non-ASCII letters.
     rows = [
         ("  kitchen ", 'Band 13" Slim, grey', "#user 1", "2026-03-02 00:00:00", "view"),
         ("#lead", "Ærø strøm", "guest#0001", None, "   "),
