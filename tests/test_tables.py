@@ -138,3 +138,18 @@ def test_quantiles_and_approx_histogram_against_exact(spark, data_dir, folder):
     for c, w in want.items():
         for a, b in zip(approx[c], w):
             assert (a == 0) == (b == 0) and abs(a - b) <= 0.05 * b
+
+
+def test_every_mode_runs_on_the_landed_log(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {r.mode: r.rows for r in job.run_report_all_modes(spark, folder).collect()}
+    assert set(got) == set(job.MODES)
+    assert got["SessionizedEvents"] == got["SessionizedEventsViaSparkAgg"] == job.read_events(spark, folder).where(
+        "user_id is not null and category is not null").count() - _unreadable(spark, folder)
+
+
+def _unreadable(spark, folder):
+    from sessionflow.functions import parse_event_time
+
+    ev = job.read_events(spark, folder).where("user_id is not null and category is not null")
+    return ev.where(parse_event_time("event_time").isNull()).count()
