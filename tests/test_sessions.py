@@ -162,3 +162,15 @@ def test_on_invalid_error(spark):
     ev = _events(spark, [("u", "c", "nope")])
     with pytest.raises(Exception):
         S.sessions(ev, on_invalid="error").collect()
+
+
+def test_native_timestamps_truncate_to_seconds(spark):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 2)
+    ev = spark.createDataFrame(
+        [("u", "c", base + dt.timedelta(seconds=0.1)), ("u", "c", base + dt.timedelta(seconds=300.9))],
+        "user_id string, category string, event_time timestamp",
+    )
+    rows = S.sessions(ev).collect()
+    assert [(r.session_end_ts - r.session_start_ts, r.event_count) for r in rows] == [(300, 2)]
