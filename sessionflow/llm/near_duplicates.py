@@ -7,8 +7,10 @@ k as the least value of the set. Classes that agree on all rows of a band are
 candidates, and a pair is linked only if its full sets are similar enough.
 
 Candidates of a band are first held against its smallest member, so a large
-group of near copies costs one comparison for each member and band. Members
-that are then still in different components are compared pair by pair.
+group of near copies costs one comparison for each member and band. Where a
+band then still has members of different components, all are compared: pair by
+pair in small bands, and block by block, without a row for each pair, in large
+ones.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ PERCENT = 85
 #: At 85 % similarity 32 bands of 5 miss a pair once in 10^8.
 BANDS, BAND_ROWS = 32, 5
 
+#: Bands with more members are compared in blocks of about BLOCK_MEMBERS.
+SMALL_BAND, BLOCK_MEMBERS = 12, 256
+
 
 def _scatter(x: np.ndarray) -> np.ndarray:
     """A permutation of the 32-bit numbers."""
@@ -105,6 +110,42 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, percen
     return with_b.select("a", "b", "text", "other").mapInArrow(verify, "a long, b long")
 
 
+def links_in_blocks(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is similar within each band of ``members`` (band, node, members)."""
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    placed = members.select("band", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    met = placed.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), F.col("node").alias("doc_id"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        node, text = group.column("doc_id").to_numpy(), group.column("text").combine_chunks()
+        found = [shingle_sets(text.slice(i, W.BLOCK_ROWS), shingle_words) for i in range(0, len(node), W.BLOCK_ROWS)]
+        row = np.concatenate([(keys >> np.uint64(52)).astype(np.int64) + i * W.BLOCK_ROWS for i, (keys, _) in enumerate(found)])
+        size = np.concatenate([counts for _, counts in found])
+        which = np.unique(np.concatenate([keys & np.uint64((1 << 52) - 1) for keys, _ in found]), return_inverse=True)[1]
+        order = np.argsort(which, kind="stable")
+        row, which = row[order], which[order]
+        shared = np.zeros((len(node), len(node)), np.float32)
+        for first in range(0, int(which[-1]) + 1 if len(which) else 0, 4096):
+            low, high = np.searchsorted(which, [first, first + 4096])
+            held = np.zeros((len(node), 4096), np.float32)
+            held[row[low:high], which[low:high] - first] = 1
+            shared += held @ held.T
+        similar = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
+        label = np.arange(len(node))
+        while True:
+            least = np.where(similar, label[None, :], len(node)).min(axis=1, initial=len(node))
+            least = np.minimum(label, least)
+            if (least == label).all():
+                break
+            label = least
+        linked = np.flatnonzero(label != np.arange(len(node)))
+        return pa.table({"a": node[label[linked]], "b": node[linked]})
+
+    return met.join(texts, "doc_id").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links (a, b); a component is named by one of its nodes.
 
@@ -150,7 +191,7 @@ def near_duplicates(
 
     spread = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
     first = spread.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
-    shared = staged(spread.join(first.drop("members"), "band"), "bands")
+    shared = staged(spread.join(first, "band"), "bands")
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = staged(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "candidates")
 
@@ -161,13 +202,15 @@ def near_duplicates(
     links = staged(similar_pairs(stars, texts, shingle_words, percent), "similar")
 
     grouped = staged(connected_components(links), "grouped")
-    member = shared.join(grouped, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    member = shared.join(grouped, "node", "left").select("band", "members", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
     open_bands = staged(member.join(split, "band"), "open_bands")
-    left, right = open_bands, open_bands.select("band", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
+    small = open_bands.where(F.col("members") <= SMALL_BAND)
+    left, right = small, small.select("band", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
     rest = left.join(right, "band").where("a < node and component <> c_a").where(alike).select("a", F.col("node").alias("b")).distinct()
     more = similar_pairs(rest.join(stars, ["a", "b"], "left_anti"), texts, shingle_words, percent)
-    links = staged(links.union(more), "similar")
+    large = links_in_blocks(open_bands.where(F.col("members") > SMALL_BAND), texts, shingle_words, percent)
+    links = staged(links.union(more).union(large), "similar")
 
     grouped = connected_components(links)
     least = grouped.groupBy("component").agg(F.min("node").alias("component_id"))
