@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sessionflow.llm.staging import addressed, free_name, staged
+from sessionflow.llm.staging import addressed, bind, free_name, staged
 from sessionflow.sources.tables import load_table
 
 MIN_WORDS = 50
@@ -125,20 +125,28 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     lines = rows.select(F.col(file).alias("file"), F.col(at).alias("at"), "doc_id", F.posexplode(full).alias("seq", "of")).select(
         "file", "at", "doc_id", "seq", "of.line", "of.words"
     )
-    gone = later_copies(lines, min_words).select(F.col("file").alias(file), F.col("at").alias(at), F.col("seqs").alias(removed))
+    gone = later_copies(staged(lines, "lines"), min_words).select(F.col("file").alias(file), F.col("at").alias(at), F.col("seqs").alias(removed))
     joined = rows.join(gone, [file, at], "left")
-    held = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.get(parts, i).rlike(r"[^\x20\x09-\x0D]"))
-    out = F.transform(F.col(removed), lambda s: F.get(held, s))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), out)
-    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
+
+    def numbers(lines: F.Column) -> F.Column:
+        return F.sequence(F.lit(0), F.size(lines) - 1)
+
+    def without(lines: F.Column, full: F.Column) -> F.Column:
+        kept = F.array_except(numbers(lines), F.transform(F.col(removed), lambda s: F.get(full, s)))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    def shortened(lines: F.Column) -> F.Column:
+        full = F.filter(numbers(lines), lambda i: F.get(lines, i).rlike(r"[^\x20\x09-\x0D]"))
+        return bind(full, lambda held: without(lines, held))
+
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(bind(parts, shortened))
     count = F.coalesce(F.size(removed), F.lit(0)).cast("bigint")
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], count.alias(removed))
 
 
 def _count_words(line: F.Column) -> F.Column:
     """Words between white space."""
-    inner = F.regexp_replace(line, rf"^{_GAP}|{_GAP}$", "")
-    return F.when(inner == "", 0).otherwise(F.size(F.split(inner, _GAP))).cast("bigint")
+    return F.size(F.array_remove(F.split(line, _GAP), "")).cast("bigint")
 
 
 def document_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm.staging import staged
+from sessionflow.llm.staging import bind, staged
 from sessionflow.sources.tables import load_table
 
 #: Kinds in the order in which spans that start together are listed. The
@@ -49,15 +49,17 @@ def located(text: F.Column, pattern: str, hint: str) -> F.Column:
     found, pieces = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     kind = "struct<start: bigint, end: bigint, value: string, before: string, after: string>"
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
-    parts = F.transform(
-        found,
-        lambda value, i: F.struct(
-            value.alias("value"),
-            F.length(F.get(pieces, i)).alias("gap"),
-            F.lower(F.regexp_extract(F.right(F.get(pieces, i), F.lit(NEAR)), r"(\S++)\s*+$", 1)).alias("before"),
-            F.lower(F.regexp_extract(F.left(F.get(pieces, i + 1), F.lit(NEAR)), r"^\s*+(\S++)", 1)).alias("after"),
-        ),
-    )
+
+    def parts(pieces: F.Column) -> F.Column:
+        return F.transform(
+            found,
+            lambda value, i: F.struct(
+                value.alias("value"),
+                F.length(F.get(pieces, i)).alias("gap"),
+                F.lower(F.regexp_extract(F.right(F.get(pieces, i), F.lit(NEAR)), r"(\S++)\s*+$", 1)).alias("before"),
+                F.lower(F.regexp_extract(F.left(F.get(pieces, i + 1), F.lit(NEAR)), r"^\s*+(\S++)", 1)).alias("after"),
+            ),
+        )
 
     def step(acc: F.Column, x: F.Column) -> F.Column:
         begin = acc["at"] + x["gap"]
@@ -65,7 +67,7 @@ def located(text: F.Column, pattern: str, hint: str) -> F.Column:
         span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before"), x["after"].alias("after"))
         return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
 
-    return F.when(text.rlike(hint), F.aggregate(parts, start, step)["spans"]).otherwise(start["spans"])
+    return F.when(text.rlike(hint), F.aggregate(bind(pieces, parts), start, step)["spans"]).otherwise(start["spans"])
 
 
 def _luhn(digits: F.Column) -> F.Column:
@@ -127,7 +129,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), base_spans(text).alias("spans"), located(text, CANDIDATE, "[0-9]").alias("words"))
-    apart = F.filter("words", lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    apart = bind(F.col("spans"), lambda spans: F.filter("words", lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))))
     rows = staged(rows.withColumn("words", apart), "personal_data")
     seeds = rows.select(F.explode("spans").alias("x")).select("x.value", "x.kind", "x.before", "x.after")
     words = rows.select("row", F.explode("words").alias("x")).select("row", "x.*")
