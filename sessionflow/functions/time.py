@@ -16,7 +16,7 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Exactly four-digit year, two-digit month, day, hour, minute and second.
 # The cast after it rejects impossible values (30 February, second 61).
-_STRICT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_STRICT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _epoch_ntz() -> Column:

@@ -153,6 +153,7 @@ def co_session_rank(
     aggregate; the scores are checkpointed every ``check_every`` steps
     (which also cuts the lineage), and iteration stops once no score moves
     by more than ``tolerance``. Scores are normalized per category at the end.
+    Raises an error if they still move after ``max_iterations`` steps.
     """
     shared_dir(pairs.sparkSession)
     both = pairs.select("category", F.col("product_a").alias("src"), F.col("product_b").alias("dst"), "sessions")
@@ -191,6 +192,8 @@ def co_session_rank(
         ).first()[0]
         if moved is None or moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still move after {max_iterations} steps")
     total = rank.groupBy("category").agg(F.sum("score").alias("_sf_t"))
     return rank.join(total, "category").select(
         "category", F.col("node").alias("product"), (F.col("score") / F.col("_sf_t")).alias("score")

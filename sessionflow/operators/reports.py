@@ -219,15 +219,13 @@ def approx_top_products(
     split_seconds: int = 3600,
     keys: Sequence[str] = ("user_id", "category", "product"),
 ) -> DataFrame:
-    """Approximate top ``n`` products per category by time in product sessions.
+    """Top ``n`` products per category by time in product sessions, without building sessions.
 
     A product session's length is the sum of its idle gaps of at most
-    ``gap_seconds`` between consecutive event seconds. Here those gaps are
-    summed inside each ``(keys, time bucket)`` only, with no fusing across
-    buckets: one pass of bounded windows (at most ``split_seconds`` distinct
-    seconds each) and a top-``n`` group limit. A session that crosses a
-    bucket edge loses the one gap across it, so each total is low by at most
-    ``gap_seconds`` per edge crossed, and never high.
+    ``gap_seconds`` between consecutive event seconds. The gaps are summed
+    inside each ``(keys, time bucket)``, in windows of ``split_seconds``
+    distinct seconds at most, and then between each bucket's last second and
+    the next bucket's first.
     """
     from sessionflow.operators import sessions as S
 
@@ -239,7 +237,12 @@ def approx_top_products(
     w = Window.partitionBy(*k, "_sf_b").orderBy("event_ts")
     gap = F.col("event_ts") - F.lag("event_ts").over(w)
     sec = sec.withColumn("_sf_g", F.when(gap <= gap_seconds, gap).otherwise(F.lit(0)))
-    totals = sec.groupBy("category", "product").agg(
+    buckets = sec.groupBy(*k, "_sf_b").agg(
+        F.sum("_sf_g").alias("_sf_g"), F.min("event_ts").alias("_sf_first"), F.max("event_ts").alias("_sf_last")
+    )
+    across = F.col("_sf_first") - F.lag("_sf_last").over(Window.partitionBy(*k).orderBy("_sf_b"))
+    buckets = buckets.withColumn("_sf_g", F.col("_sf_g") + F.when(across <= gap_seconds, across).otherwise(F.lit(0)))
+    totals = buckets.groupBy("category", "product").agg(
         F.sum("_sf_g").cast("long").alias("total_session_duration_sec")
     )
     ranked = rank_products(totals)

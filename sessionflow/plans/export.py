@@ -16,11 +16,11 @@ def write_sessionized_by_day(tagged: DataFrame, path: str) -> None:
     """Write tagged events as Parquet partitioned by ``event_date``.
 
     Dynamic partition overwrite replaces only the days present in ``tagged``
-    and leaves other days of an existing table alone. Rows are clustered by
-    day before the write so each task writes few files per day.
+    and leaves other days of an existing table alone. Rows are gathered by
+    day, and Spark splits a large day into several files by size.
     """
     (
-        tagged.repartition("event_date")
+        tagged.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

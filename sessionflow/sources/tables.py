@@ -20,8 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and outputs there so that every executor
-    sees them and they survive the loss of any one machine. When the setting
-    is absent (a local session) a fresh local folder is set in its place.
+    sees them and they survive the loss of any one machine. A local session
+    without the setting gets a fresh local folder; a cluster must have it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -29,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="sessionflow-")
     _log.warning("spark.checkpoint.dir is not set; using local folder %s", local)
     sc.setCheckpointDir(local)

@@ -57,7 +57,9 @@ def split_late(
     with a readable time (a heartbeat with null keys, say) moves it.
     """
     ev = stream.withColumn("_sf_time", F.timestamp_seconds(parse_event_time(time_col)))
-    ev = ev.withWatermark("_sf_time", f"{late_after_seconds} seconds")
+    # One second more than the limit: a row of exactly that age can still join
+    # the session that ended a full gap before it.
+    ev = ev.withWatermark("_sf_time", f"{late_after_seconds + 1} seconds")
     # Both checks are written on the event-time column itself: Catalyst does
     # not move such predicates below the watermark, so rows dropped here
     # (heartbeats with null keys) still advance it.

@@ -110,7 +110,7 @@ def test_empty_input_keeps_schema(spark):
     assert out.columns == ["category", *R.HISTOGRAM_COLUMNS]
 
 
-def test_approx_top_products_never_over(spark):
+def test_top_products_without_sessions_cross_hours(spark):
     ev = spark.createDataFrame(
         [("u", "c", "A", f"2026-03-02 00:{m:02d}:00") for m in range(0, 60, 2)]
         + [("u", "c", "A", f"2026-03-02 01:{m:02d}:00") for m in range(0, 10, 2)],
@@ -118,6 +118,5 @@ def test_approx_top_products_never_over(spark):
     )
     exact = R.top_products(S.sessions(ev, S.PRODUCT_KEYS)).first().total_session_duration_sec
     approx = R.approx_top_products(ev).first().total_session_duration_sec
-    # One session 00:00 to 01:08; the 120 s gap across the hour edge is lost.
-    assert exact == 4080
-    assert approx == 4080 - 120
+    # One session from 00:00 to 01:08, over the edge of an hour.
+    assert exact == approx == 4080
