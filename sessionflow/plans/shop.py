@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionflow.operators import reports as R
 from sessionflow.operators import sessions as S
 from sessionflow.plans import sql as Q
-from sessionflow.sources import load_table
+from sessionflow.sources import load_table, to_events
 
 SHOP = "shop_events"
 UC = ("user_id", "category")
@@ -28,6 +28,14 @@ def _shop(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- parsing and per-event views --------------------------------------------
 
 
+def bind_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five columns of the main delivery, by position, as event records."""
+    return to_events(load_table(spark, data_dir, "shop_events"))
+
+
+BIND_EVENTS_SQL = "SELECT category, product, user_id, event_time, event_type FROM shop_events"
+
+
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop row with ``event_ts``, the strict epoch second (or null)."""
     return S.with_event_seconds(_shop(spark, data_dir))

@@ -73,3 +73,8 @@ def test_hot_key_with_copies_matches_brute_force(spark):
     for r in S.sessions(df, split_seconds=600).collect():
         got.setdefault(r.user_id, []).append((r.session_start_ts - e0, r.session_end_ts - e0, r.event_count))
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_line_break_after_a_time_is_unreadable(spark):
+    df = spark.createDataFrame([("2026-03-02 00:00:00",), ("2026-03-02 00:00:00\n",), ("2026-03-02 00:00:00\r\n",)], "t string")
+    assert [r[0] for r in df.select(parse_event_time("t")).collect()] == [1772409600, None, None]

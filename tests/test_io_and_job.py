@@ -8,7 +8,7 @@ import pytest
 
 from sessionflow.operators import quality as QC
 from sessionflow.plans import job
-from sessionflow.sources import EVENT_COLUMNS, parse_event_lines, read_event_log, read_report, write_report
+from sessionflow.sources import EVENT_COLUMNS, parse_event_lines, read_event_log, read_report, to_events, write_report
 from tests.conftest import sample_rows
 
 
@@ -77,6 +77,21 @@ def test_write_report_round_trip(spark, tmp_path):
     ])
 
 
+def test_values_with_line_breaks_read_back_whole(spark, tmp_path):
+    df = spark.createDataFrame([("a\nb", "x"), ("c\r\nd", "y"), ("e", "z")], "product string, user_id string")
+    out = str(tmp_path / "report")
+    write_report(df, out)
+    back = read_report(spark, out, "product string, user_id string").collect()
+    assert {r.user_id: r.product.replace("\r\n", "\n") for r in back} == {"x": "a\nb", "y": "c\nd", "z": "e"}
+
+
+def test_to_events_binds_by_position(spark):
+    df = spark.createDataFrame([(1, None, "u\n", "n/a", 2.5, "more")], "a int, b string, c string, d string, e double, f string")
+    out = to_events(df)
+    assert out.columns == list(EVENT_COLUMNS)
+    assert [tuple(r) for r in out.collect()] == [("1", None, "u\n", "n/a", "2.5")]
+
+
 @pytest.mark.parametrize("mode", sorted(job.MODES))
 def test_run_report_file_to_file(spark, tmp_path, mode):
     src = tmp_path / "in"
@@ -86,11 +101,11 @@ def test_run_report_file_to_file(spark, tmp_path, mode):
     job.run_report(spark, mode, str(src), out)
     back = read_report(spark, out, job.report_schema(mode)).collect()
     expected = {
-        "SessionizedEvents": 28,
-        "SessionizedEventsViaSparkAgg": 28,
+        "SessionizedEvents": 18,
+        "SessionizedEventsViaSparkAgg": 18,
         "MedianSessionDurationByCategory": 3,
         "DurationHistogramByCategory": 3,
-        "Top10ProductByCategory": 10,
+        "Top10ProductByCategory": 7,
     }[mode]
     assert len(back) == expected
 

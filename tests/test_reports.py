@@ -1,4 +1,4 @@
-"""Reports over small session tables, the classic sample and band edges."""
+"""Reports over small session tables, sample events and band edges."""
 
 from __future__ import annotations
 
@@ -18,10 +18,10 @@ def _sessions(spark, rows):
 
 
 def test_histogram_counts_users_per_band(spark):
-    s = _sessions(spark, [("U1", "C1", 50), ("U2", "C1", 200), ("U2", "C1", 400),
-                          ("U2", "C2", 200), ("U3", "C2", 200), ("U2", "C3", 0)])
+    s = _sessions(spark, [("kim", "rugs", 12), ("kim", "rugs", 35), ("lou", "rugs", 61), ("lou", "rugs", 3600),
+                          ("kim", "pots", 299), ("max", "pots", 300)])
     got = {tuple(r) for r in R.duration_histogram(s).collect()}
-    assert got == {("C1", 1, 1, 1), ("C2", 0, 2, 0), ("C3", 1, 0, 0)}
+    assert got == {("rugs", 1, 1, 1), ("pots", 0, 1, 1)}
 
 
 def test_band_edges(spark):
@@ -32,30 +32,10 @@ def test_band_edges(spark):
 
 
 def test_median_is_lower_and_observed(spark):
-    s = _sessions(spark, [("U1", "C1", 100), ("U2", "C1", 200), ("U2", "C1", 300),
-                          ("U2", "C2", 200), ("U2", "C3", 0)])
+    s = _sessions(spark, [("kim", "rugs", d) for d in (7, 90, 15, 33, 64)] + [("lou", "pots", d) for d in (10, 20, 30, 41)])
     for exact in (False, True):
         got = {tuple(r) for r in R.median_session_duration(s, exact=exact).collect()}
-        assert got == {("C1", 200), ("C2", 200), ("C3", 0)}
-    even = _sessions(spark, [("u", "c", 10), ("u", "c", 20), ("u", "c", 30), ("u", "c", 41)])
-    assert R.median_session_duration(even, exact=True).first().duration_median == 20
-    assert R.median_session_duration(even).first().duration_median == 20
-
-
-def test_top_products_keep_ties(spark):
-    rows = []
-    ends = [100, 150, 200, 300, 400, 500, 600, 700, 800, 900]
-    for i, e in enumerate(ends, start=1):
-        rows.append(("s", "u", "C1", f"P{i:02d}", 1, e))
-    rows += [("x", "u", "C1", "P11", 1, 500)] * 3
-    rows += [("y", "u", "C2", "P21", 1, 400), ("z", "u", "C2", "P22", 1, 700), ("z", "u", "C2", "P22", 1, 800)]
-    ps = spark.createDataFrame(rows, PRODUCT_SCHEMA)
-    got = {(r.category, r.product): (r.total_session_duration_sec, r.product_rank) for r in R.top_products(ps).collect()}
-    assert len(got) == 12
-    assert got[("C1", "P11")] == (1497, 1)
-    assert got[("C1", "P02")] == (149, 10)
-    assert ("C1", "P01") not in got
-    assert got[("C2", "P22")] == (1498, 1)
+        assert got == {("rugs", 33), ("pots", 20)}
 
 
 def test_top_products_tied_tenth_place(spark):
@@ -80,18 +60,15 @@ def test_product_sessions_are_independent(spark):
 def test_reports_on_sample(sample_events):
     sess = S.sessions(sample_events)
     med = {r.category: r.duration_median for r in R.median_session_duration(sess).collect()}
-    assert med == {"books": 225, "mobile phones": 17, "notebooks": 0}
+    assert med == {"garden": 45, "lamps": 59, "toys": 0}
     hist = {r.category: tuple(r)[1:] for r in R.duration_histogram(sess).collect()}
-    assert hist == {"books": (0, 1, 1), "mobile phones": (2, 1, 0), "notebooks": (2, 2, 0)}
+    assert hist == {"garden": (2, 0, 1), "lamps": (1, 0, 1), "toys": (1, 0, 1)}
     top = R.top_products(S.sessions(sample_events, S.PRODUCT_KEYS)).collect()
-    ranked = {(r.category, r.product): (r.total_session_duration_sec, r.product_rank) for r in top}
-    assert ranked[("books", "Scala for Dummies")] == (373, 1)
-    assert ranked[("books", "Sherlock Holmes, full collection")] == (110, 2)
-    assert ranked[("books", "Java for Dummies")] == (36, 3)
-    assert ranked[("books", "Romeo and Juliet")] == (0, 4)
-    assert ranked[("mobile phones", "iPhone 8 Plus")] == (25, 1)
-    assert ranked[("notebooks", "MacBook Pro 13")] == (143, 1)
-    assert ranked[("notebooks", "MacBook Air")] == (0, 3)
+    assert {(r.category, r.product): (r.total_session_duration_sec, r.product_rank) for r in top} == {
+        ("garden", "watering can"): (420, 1), ("garden", "seed tray"): (45, 2), ("garden", "rake"): (0, 3),
+        ("lamps", "desk lamp"): (60, 1), ("lamps", "bulb"): (59, 2),
+        ("toys", "kite"): (480, 1), ("toys", "yo-yo, red"): (0, 2),
+    }
 
 
 def test_quantiles_and_approx_histogram(spark):

@@ -1,40 +1,32 @@
-"""Sessions, tagging and borders on the classic sample and edge cases."""
+"""Sessions, tagging and borders on sample events and edge cases."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from sessionflow.operators import sessions as S
-from tests.conftest import epoch_of
+from tests.conftest import BASE_EPOCH, time_text
 
 
+# user, category: first second, last second and events of each session
 EXPECTED_SESSIONS = {
-    # (user, category): [(start, end, events)]
-    ("user 100", "books"): [("00:02", "06:15", 8)],
-    ("user 200", "books"): [("11:25", "15:10", 6)],
-    ("user 100", "mobile phones"): [("06:49", "08:01", 3), ("13:10", "13:10", 1)],
-    ("user 300", "mobile phones"): [("05:03", "05:20", 2)],
-    ("user 100", "notebooks"): [("15:08", "16:10", 2)],
-    ("user 200", "notebooks"): [("15:33", "17:56", 3)],
-    ("user 300", "notebooks"): [("14:58", "14:58", 1), ("20:10", "20:10", 1)],
-    ("user 400", "notebooks"): [("20:10", "20:10", 1)],
+    ("ada", "garden"): [(0, 420, 4), (721, 721, 1)],
+    ("bo", "garden"): [(1000, 1045, 3)],
+    ("ada", "lamps"): [(30, 390, 3)],
+    ("cy", "lamps"): [(50, 50, 1), (2000, 2059, 2)],
+    ("bo", "toys"): [(500, 980, 3)],
+    ("dee", "toys"): [(10, 10, 1)],
 }
 
 
 def _expected_rows():
-    out = set()
-    for (u, c), items in EXPECTED_SESSIONS.items():
-        for a, b, n in items:
-            out.add((u, c, epoch_of(a), epoch_of(b), n))
-    return out
+    return {(u, c, BASE_EPOCH + a, BASE_EPOCH + b, n) for (u, c), items in EXPECTED_SESSIONS.items() for a, b, n in items}
 
 
-def test_sessions_match_sample(sample_events):
+def test_sessions_of_sample(sample_events):
     got = S.sessions(sample_events).collect()
     assert {(r.user_id, r.category, r.session_start_ts, r.session_end_ts, r.event_count) for r in got} == _expected_rows()
-    ids = {r.session_id for r in got}
-    assert "#user 100#books#1519905602" in ids
-    assert "#user 400#notebooks#1519906810" in ids
+    assert {"#ada#garden#1772410321", "#dee#toys#1772409610"} <= {r.session_id for r in got}
 
 
 def test_small_split_gives_same_sessions(sample_events):
@@ -46,34 +38,31 @@ def test_small_split_gives_same_sessions(sample_events):
 
 def test_sessionize_events_keeps_rows(sample_events):
     out = S.sessionize_events(sample_events)
-    assert out.columns == [
-        "category", "product", "user_id", "event_time", "event_type",
-        "session_id", "session_start_ts", "session_end_ts",
-    ]
+    assert out.columns == [*sample_events.columns, "session_id", "session_start_ts", "session_end_ts"]
     rows = out.collect()
-    assert len(rows) == 28
-    phones = sorted({(r.session_start_ts, r.session_end_ts) for r in rows if r.user_id == "user 100" and r.category == "mobile phones"})
-    assert phones == [("2018-03-01 12:06:49", "2018-03-01 12:08:01"), ("2018-03-01 12:13:10", "2018-03-01 12:13:10")]
-    assert len({r.session_id for r in rows}) == 10
+    assert len(rows) == 18
+    lamps = {(r.session_start_ts, r.session_end_ts) for r in rows if (r.user_id, r.category) == ("cy", "lamps")}
+    assert lamps == {(time_text(50), time_text(50)), (time_text(2000), time_text(2059))}
+    assert len({r.session_id for r in rows}) == 8
 
 
 def test_sessionize_events_agg_ids(sample_events):
     rows = S.sessionize_events_agg(sample_events).collect()
-    assert len(rows) == 28
+    assert len(rows) == 18
     by_id = {}
     for r in rows:
         by_id.setdefault(r.session_id, set()).add((r.user_id, r.category, r.session_start_ts, r.session_end_ts))
-    assert len(by_id) == 10
+    assert len(by_id) == 8
     assert all(len(v) == 1 for v in by_id.values())
 
 
 def test_borders(sample_events):
     rows = S.session_borders(sample_events).collect()
-    got = {(r.user_id, r.category, r.session_start_ts, r.session_end_ts) for r in rows}
-    assert ("user 100", "mobile phones", epoch_of("06:49"), epoch_of("13:09")) in got
-    assert ("user 300", "notebooks", epoch_of("14:58"), epoch_of("20:09")) in got
-    assert ("user 100", "books", epoch_of("00:02"), None) in got
-    assert len(rows) == 10
+    got = {(r.user_id, r.category, r.session_start_ts - BASE_EPOCH): r.session_end_ts for r in rows}
+    assert len(rows) == 8
+    assert got[("ada", "garden", 0)] == BASE_EPOCH + 720
+    assert got[("cy", "lamps", 50)] == BASE_EPOCH + 1999
+    assert got[("ada", "garden", 721)] is None
 
 
 def _events(spark, rows):
@@ -137,13 +126,13 @@ def test_operator_pieces_agree(sample_events):
     sess = S.sessions(sample_events)
     border = {(r.user_id, r.category, r.session_start_ts): r.session_border_ts
               for r in S.next_session_border(sess).collect()}
-    assert border[("user 100", "mobile phones", epoch_of("06:49"))] == epoch_of("13:09")
-    assert border[("user 100", "books", epoch_of("00:02"))] is None
+    assert border[("cy", "lamps", BASE_EPOCH + 50)] == BASE_EPOCH + 1999
+    assert border[("bo", "toys", BASE_EPOCH + 500)] is None
     ev = S.valid_events(sample_events)
     tagged = S.assign_sessions(ev, sess.select("user_id", "category", "session_id", "session_start_ts", "session_end_ts"))
     bounds = {(r.user_id, r.category, r.session_id): (r.first_event_ts, r.last_event_ts, r.pairs)
               for r in S.session_bounds(tagged).collect()}
-    assert bounds[("user 100", "books", "#user 100#books#1519905602")] == (epoch_of("00:02"), epoch_of("06:15"), 8)
+    assert bounds[("ada", "garden", "#ada#garden#1772409600")] == (BASE_EPOCH, BASE_EPOCH + 420, 4)
     ends = S.session_end_per_event(tagged.drop("session_end_ts"), out_col="session_end_ts")
     assert {(r.session_id, r.session_end_ts) for r in ends.collect()} == {
         (r.session_id, r.session_end_ts) for r in sess.collect()}

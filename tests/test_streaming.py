@@ -53,3 +53,14 @@ def test_stream_sessions_restart_and_late_rows(spark, tmp_path):
     assert got == want
     late = spark.read.parquet(f"{out}/late").collect()
     assert [(r.user_id, r.event_time) for r in late] == [("u", "2026-03-02 00:03:20")]
+
+
+def test_event_as_late_as_allowed_joins_its_session(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    heartbeat = [(None, None, None, "2100-01-01 00:00:00", None, dt.datetime(2100, 1, 1))]
+    # The second file moves the clock to 3900 s; the third brings the event of 300 s, exactly 3600 s late.
+    for i, rows in enumerate([[_row("u", 0, 0)], [_row("v", 3900, 0)], [_row("u", 300, 3600)], heartbeat, heartbeat]):
+        _land(spark, land, rows, 1_000_000_000_000 + 10_000 * i)
+        ST.run_session_stream(ST.read_event_stream(spark, land, files_per_trigger=1), out)
+    got = spark.read.parquet(f"{out}/sessions").where("user_id = 'u'").collect()
+    assert [(r.session_end_ts - r.session_start_ts, r.event_count) for r in got] == [(300, 2)]

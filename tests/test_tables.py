@@ -21,6 +21,7 @@ CASES = {
     "report_top10_products": (job.report_top10_products, job.REPORT_TOP10_PRODUCTS_SQL),
     "read_events": (job.read_events, job.READ_EVENTS_SQL),
     "write_report_tsv": (job.write_report_tsv, job.WRITE_REPORT_TSV_SQL),
+    "bind_events": (shop.bind_events, shop.BIND_EVENTS_SQL),
     "parse_event_time": (shop.parse_event_time, shop.PARSE_EVENT_TIME_SQL),
     "event_gaps": (shop.event_gaps, shop.EVENT_GAPS_SQL),
     "session_starts": (shop.session_starts, shop.SESSION_STARTS_SQL),
