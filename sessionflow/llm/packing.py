@@ -127,8 +127,9 @@ class Packer:
         begins = stops - tokens
         sentence = np.isin(words.data[words.ends - 1], np.frombuffer(b".!?", np.uint8)) if len(words.ends) else np.zeros(0, bool)
         after = (ends + words.row)[sentence]
-        rows = np.repeat(np.arange(len(tokens)), (tokens - 1) // GRID)
-        grid = begins[rows] + GRID * (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1)
+        step = min(GRID, self.size)
+        rows = np.repeat(np.arange(len(tokens)), (tokens - 1) // step)
+        grid = begins[rows] + step * (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1)
         places = np.concatenate([stops, after, grid])
         costs = np.repeat([0, SENTENCE_CUT, OTHER_CUT], [len(stops), len(after), len(grid)])
         order = np.lexsort((costs, places))

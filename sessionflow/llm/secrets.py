@@ -63,12 +63,15 @@ SPANS = "array<struct<start: bigint, kind: string, end: bigint>>"
 def trigram_query(pattern: str) -> list[set[bytes]] | None:
     """Sets of lower-case trigrams, of which any match holds at least one set whole; None if there is no such query."""
 
+    def cut(way: tuple[str, ...]) -> tuple[str, ...]:
+        return (*way, "") if way[-1] else way
+
     def follow(items, ways: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
         """``ways`` are the strings that a match must hold so far; the last of each still grows."""
         for kind, value in items:
             if kind is op.LITERAL:
                 ways = [(*w[:-1], w[-1] + chr(value)) for w in ways]
-            elif kind is op.IN and len(value) <= 8 and all(k is op.LITERAL for k, _ in value):
+            elif kind is op.IN and len(value) <= 8 and all(k is op.LITERAL and chr(c).isalnum() for k, c in value):
                 ways = [(*w[:-1], w[-1] + chr(c)) for w in ways for _, c in value]
             elif kind is op.SUBPATTERN:
                 ways = follow(value[3], ways)
@@ -77,9 +80,9 @@ def trigram_query(pattern: str) -> list[set[bytes]] | None:
             elif kind is op.MAX_REPEAT and value[:2] == (0, 1):
                 ways = ways + follow(value[2], ways)
             elif kind is op.MAX_REPEAT and value[0] >= 1:
-                ways = [(*w, "") for w in follow(value[2], ways)]
+                ways = [cut(w) for w in follow(value[2], ways)]
             elif kind not in (op.AT, op.ASSERT, op.ASSERT_NOT):
-                ways = [(*w, "") for w in ways]
+                ways = [cut(w) for w in ways]
             ways = list(dict.fromkeys(ways))
             if len(ways) > MOST_ALTERNATIVES:
                 return [("",)]
