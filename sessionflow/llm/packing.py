@@ -13,8 +13,10 @@ the open end on. No data is exchanged.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +54,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, bytes] = {}
 
     def __call__(self, words: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many each word has."""
@@ -64,15 +66,21 @@ class WordEncoder:
         data = words.data.tobytes()
         texts = [data[words.starts[w] : words.ends[w]].decode("utf-8", "replace") for w in where[new]]
         for i, encoded in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            self.known[names[i]] = encoded.ids
+            self.known[names[i]] = array("I", encoded.ids).tobytes()
         parts = [self.known[h] for h in names]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        flat = np.fromiter((x for part in parts for x in part), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        flat = np.frombuffer(b"".join(parts), np.uint32)
         counts = sizes[which]
         begins = (np.cumsum(sizes) - sizes)[which]
         return flat[np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return WordEncoder(path)
+
+
 def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int, end: int) -> list[int]:
     """The cheapest cuts of a stretch that begins at 0, up to one within the last ``size`` of its ``end`` tokens.
 
@@ -184,7 +192,7 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_path)
+        encode = word_encoder(tokenizer_path)
         packer = Packer(sequence_tokens, TaskContext.get().partitionId() << 33)
         for block in W.blocks(batches, "text"):
             words = W.split_words(block.column("text"), W.SPACED)
