@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions import epoch_date, epoch_hour_start
+from sessionflow.functions import epoch_date, epoch_hour_start, session_id
 from sessionflow.operators import reports as R
 from sessionflow.operators import sessions as S
 
@@ -247,16 +247,140 @@ def session_funnel(
     return out.withColumn("purchase_rate", (F.col(names[-1]) / F.col("sessions")).cast("double"))
 
 
+def ordered_session_funnel(
+    events: DataFrame,
+    steps: Sequence[str] = FUNNEL_STEPS,
+    keys: Sequence[str] = ("user_id", "category"),
+    gap_seconds: int = S.GAP_SECONDS,
+    split_seconds: int = S.SPLIT_SECONDS,
+) -> DataFrame:
+    """Per category, sessions that go through the funnel's steps in time order.
+
+    A session reaches a step when events can be picked from it, one per step
+    up to that one, none earlier than the pick before; the same second counts
+    as in order. Each hour of a session is first reduced to where it leads
+    from every step, and these short lists are then followed in time order, so
+    no task holds all events of a long session. Categories without any funnel
+    event have zeros and a null ``purchase_rate``.
+    """
+    k = list(keys)
+    ev = S.valid_events(events, k)
+    sess = S.sessions_from_valid(ev, k, gap_seconds, "event_ts", split_seconds).select(
+        *k, F.col("session_start_ts").alias("_sf_ss"), F.col("session_end_ts").alias("_sf_se")
+    )
+    number = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col("event_type")).cast("int")
+    step = F.when(number > 0, number)
+    seen = ev.select(*k, "event_ts", step.alias("_sf_step")).distinct()
+    tagged = S.assign_sessions(seen, sess, k, "event_ts", "_sf_ss", "_sf_se", split_seconds)
+    hour = F.floor(F.col("event_ts") / split_seconds)
+    picks = F.array_sort(F.collect_set(F.when(F.col("_sf_step").isNotNull(), F.struct("event_ts", "_sf_step"))))
+    hours = tagged.groupBy(*k, "_sf_ss", hour.alias("_sf_hour")).agg(picks.alias("_sf_picks"))
+
+    def follow(done: Column) -> Column:
+        return F.aggregate("_sf_picks", done, lambda n, e: F.when(e["_sf_step"] == n + 1, n + 1).otherwise(n))
+
+    leads = F.array(*[follow(F.lit(i)) for i in range(len(steps) + 1)])
+    per_session = hours.select(*k, "_sf_ss", F.struct("_sf_hour", leads.alias("to")).alias("_sf_h")).groupBy(*k, "_sf_ss").agg(
+        F.array_sort(F.collect_list("_sf_h")).alias("_sf_hours")
+    )
+    reached = F.aggregate("_sf_hours", F.lit(0), lambda n, h: F.get(h["to"], n))
+    names = [f"{s}_sessions" for s in steps]
+    out = per_session.select("category", reached.alias("_sf_n")).groupBy("category").agg(
+        *[F.count_if(F.col("_sf_n") > i).alias(name) for i, name in enumerate(names)]
+    )
+    first = F.col(names[0])
+    return out.withColumn("purchase_rate", F.when(first > 0, F.col(names[-1]) / first).cast("double"))
+
+
+def category_transitions(sessions: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """Per ordered pair of categories, sessions followed by one in the other category.
+
+    A session is followed when the same user starts a session there after its
+    end, by at most ``within_seconds``; it counts once per pair. Time is cut
+    into blocks of that length. A following start then lies in the block of the
+    end, where the last start decides, or in the next one, where the first
+    start does, so a session meets one row per category however many follow.
+    """
+    block = F.floor(F.col("session_start_ts") / within_seconds)
+    starts = sessions.groupBy("user_id", F.col("category").alias("to_category"), block.alias("_sf_b")).agg(
+        F.min("session_start_ts").alias("_sf_first"), F.max("session_start_ts").alias("_sf_last")
+    )
+    none = F.lit(None).cast("long")
+    views = F.explode(F.array(
+        F.struct(F.col("_sf_b").alias("b"), F.col("_sf_last").alias("here"), none.alias("next")),
+        F.struct((F.col("_sf_b") - 1).alias("b"), none.alias("here"), F.col("_sf_first").alias("next")),
+    ))
+    near = starts.select("user_id", "to_category", views.alias("_sf_v")).groupBy(
+        "user_id", "to_category", F.col("_sf_v.b").alias("_sf_b")
+    ).agg(F.max("_sf_v.here").alias("_sf_here"), F.min("_sf_v.next").alias("_sf_next"))
+    end = F.col("session_end_ts")
+    ends = sessions.select(
+        "user_id", F.col("category").alias("from_category"), end, F.floor(end / within_seconds).alias("_sf_b")
+    )
+    followed = (F.col("_sf_here") > end) | (F.col("_sf_next") <= end + within_seconds)
+    return (
+        ends.join(near, ["user_id", "_sf_b"])
+        .where((F.col("from_category") != F.col("to_category")) & followed)
+        .groupBy("from_category", "to_category")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+
+
+def abandoned_carts(
+    events: DataFrame, keys: Sequence[str] = ("user_id", "category"), gap_seconds: int = S.GAP_SECONDS
+) -> DataFrame:
+    """Products put in the cart and, since then, neither taken out nor bought.
+
+    One row per keys and product, with the second it was last added and the
+    session that holds it. A removal or purchase in the same second counts as
+    later. Rows without a product belong to sessions but not to carts.
+    """
+    k = list(keys)
+    ev = S.valid_events(events, k)
+    added = F.max(F.when(F.col("event_type") == "add_to_cart", F.col("event_ts")))
+    gone = F.max(F.when(F.col("event_type").isin("remove_from_cart", "purchase"), F.col("event_ts")))
+    carts = ev.where(F.col("product").isNotNull()).groupBy(*k, "product").agg(
+        added.alias("added_ts"), gone.alias("_sf_gone")
+    ).where("added_ts > coalesce(_sf_gone, added_ts - 1)")
+    tagged = S.assign_sessions(carts, S.sessions_from_valid(ev, k, gap_seconds), k, "added_ts")
+    return tagged.select(
+        *k, "product", "added_ts", session_id(k, "session_start_ts").alias("session_id"), "session_end_ts"
+    )
+
+
+def user_retention(active: DataFrame) -> DataFrame:
+    """Per first day and days since, the share of that day's new users who are active again.
+
+    ``active`` has ``user_id`` and ``active_date``; repeats change nothing. A
+    user has one row a day at most, so the window per user is short.
+    """
+    days = active.select("user_id", "active_date").distinct()
+    first = F.min("active_date").over(Window.partitionBy("user_id"))
+    counts = days.withColumn("cohort_date", first).groupBy(
+        "cohort_date", F.date_diff("active_date", "cohort_date").alias("day_number")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    # Every user of a cohort is active on its day 0.
+    cohort = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
+    return counts.withColumn("cohort_users", cohort).select(
+        "cohort_date", "day_number", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
 __all__ = [
+    "abandoned_carts",
     "category_daily_sessions",
+    "category_transitions",
     "concurrent_sessions_peak",
     "gap_threshold_sensitivity",
     "heavy_users",
     "hourly_active_users",
     "median_duration_by_category_day",
+    "ordered_session_funnel",
     "returning_users_per_category",
     "session_funnel",
     "sessions_by_user",
     "single_event_session_share",
+    "user_retention",
     "user_session_summary",
 ]

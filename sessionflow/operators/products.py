@@ -1,10 +1,9 @@
 """Products seen together in sessions: pair counts and a co-session rank.
 
-Pairs are never emitted as rows. Each session's distinct products are
-clustered by session, and each Arrow batch turns its sessions' product sets
-into pair counts with numpy before anything is shuffled, so what crosses the
-network is one partial count per product pair and batch, not one row per
-pair per session.
+Pairs are never emitted as rows. Each session's distinct products lie in
+tiles of bounded size, and tasks turn pairs of tiles into pair counts with
+numpy before anything is shuffled, so what crosses the network is partial
+counts, not one row per pair per session.
 """
 
 from __future__ import annotations
@@ -59,70 +58,64 @@ def _product_index(sp: DataFrame) -> DataFrame:
 _PAIR_SCHEMA = "category string, _sf_a long, _sf_b long, sessions long"
 _PAIR_BITS = 31
 
+#: Product ids in a tile. A tile pair makes at most its square of pairs at once.
+TILE = 1024
+
+#: Pairs held by a task before their counts are passed on.
+_HELD_PAIRS = 4_000_000
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial counts of the product pairs between two tiles of a session, or within one."""
+    held: dict[str | None, list[np.ndarray]] = {}
+    size = 0
+
+    def counts() -> Iterator[pd.DataFrame]:
+        for category, codes in held.items():
+            pairs, n = np.unique(np.concatenate(codes), return_counts=True)
+            yield pd.DataFrame({
+                "category": category, "_sf_a": pairs >> _PAIR_BITS, "_sf_b": pairs & ((1 << _PAIR_BITS) - 1), "sessions": n,
+            })
 
-def _count_pairs(batches: Iterator[pd.DataFrame], session_cols: list[str]) -> Iterator[pd.DataFrame]:
-    """Pair counts of the sessions in each batch (sessions never span batches)."""
-    for pdf in batches:
-        out = []
-        for cat, grp in pdf.groupby("category", sort=False, dropna=False):
-            codes = []
-            for _, pids in grp.groupby(session_cols, sort=False, dropna=False)["_sf_pid"]:
-                p = np.unique(pids.to_numpy())
-                if len(p) < 2:
-                    continue
-                i, j = np.triu_indices(len(p), 1)
-                codes.append((p[i] << _PAIR_BITS) + p[j])
-            if not codes:
-                continue
-            uniq, cnt = np.unique(np.concatenate(codes), return_counts=True)
-            out.append(pd.DataFrame({
-                "category": cat,
-                "_sf_a": uniq >> _PAIR_BITS,
-                "_sf_b": uniq & ((1 << _PAIR_BITS) - 1),
-                "sessions": cnt,
-            }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
-def _whole_sessions(batches: Iterator[pd.DataFrame], session_cols: list[str]) -> Iterator[pd.DataFrame]:
-    """Regroup sorted Arrow batches so that no session is split across two."""
-    carry = None
     for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = pdf.iloc[-1]
-        tail = np.ones(len(pdf), dtype=bool)
-        for c in ["category", *session_cols]:
-            tail &= (pdf[c] == last[c]).to_numpy()
-        carry = pdf[tail]
-        head = pdf[~tail]
-        if not head.empty:
-            yield head
-    if carry is not None and not carry.empty:
-        yield carry
-
-
-def co_session_pairs(sp: DataFrame, keys: Sequence[str] = UC) -> DataFrame:
+        for category, same, left, right in zip(pdf["category"], pdf["_sf_same"], pdf["_sf_left"], pdf["_sf_right"]):
+            a, b = np.asarray(left, np.int64), np.asarray(right, np.int64)
+            codes = ((a[:, None] << _PAIR_BITS) + b[None, :])[a[:, None] < b[None, :]] if same else (
+                (a[:, None] << _PAIR_BITS) + b[None, :]).ravel()
+            held.setdefault(category, []).append(codes)
+            size += len(codes)
+            if size >= _HELD_PAIRS:
+                yield from counts()
+                held, size = {}, 0
+    yield from counts()
+
+
+def co_session_pairs(sp: DataFrame, keys: Sequence[str] = UC, tile: int = TILE) -> DataFrame:
     """(category, product_a < product_b, sessions holding both) from session products.
 
-    Needs ``category`` among ``keys``. The count of pairs per session is
-    bounded by the category's product count squared; each batch reduces its
-    sessions' pairs to distinct pair counts before the shuffle.
+    Needs ``category`` among ``keys``. A session's products are kept in tiles
+    of ``tile`` ids, and each pair of its tiles is counted by itself, so a
+    session with very many products is spread over tasks and never held whole.
+    Counts are summed inside the task before the shuffle.
     """
     k = list(keys)
-    session_cols = [c for c in k if c != "category"] + ["_sf_ss"]
+    session = [*k, "_sf_ss"]
     idx = _product_index(sp)
-    rows = sp.join(idx, on=["category", "product"]).select("category", *session_cols, "_sf_pid")
-    clustered = rows.repartition("category", *session_cols).sortWithinPartitions("category", *session_cols)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _count_pairs(_whole_sessions(batches, session_cols), session_cols)
-
-    partial = clustered.mapInPandas(count, _PAIR_SCHEMA)
-    pairs = partial.groupBy("category", "_sf_a", "_sf_b").agg(F.sum("sessions").alias("sessions"))
+    tiles = sp.join(idx, on=["category", "product"]).groupBy(
+        *session, F.floor(F.col("_sf_pid") / tile).alias("_sf_tile")
+    ).agg(F.collect_list("_sf_pid").alias("_sf_ids"))
+    left = tiles.select(*session, F.col("_sf_tile").alias("_sf_t"), F.col("_sf_ids").alias("_sf_left"))
+    right = tiles.select(*session, F.col("_sf_tile").alias("_sf_u"), F.col("_sf_ids").alias("_sf_right"))
+    same = F.col("_sf_t") == F.col("_sf_u")
+    work = (
+        left.join(right, session)
+        .where((F.col("_sf_t") < F.col("_sf_u")) | (same & (F.size("_sf_left") > 1)))
+        .repartition(*session, "_sf_t", "_sf_u")
+        .select("category", same.alias("_sf_same"), "_sf_left", "_sf_right")
+    )
+    pairs = work.mapInPandas(_count_pairs, _PAIR_SCHEMA).groupBy("category", "_sf_a", "_sf_b").agg(
+        F.sum("sessions").alias("sessions")
+    )
     a = idx.select("category", F.col("_sf_pid").alias("_sf_a"), F.col("product").alias("product_a"))
     b = idx.select("category", F.col("_sf_pid").alias("_sf_b"), F.col("product").alias("product_b"))
     return pairs.join(a, on=["category", "_sf_a"]).join(b, on=["category", "_sf_b"]).select(
@@ -147,51 +140,51 @@ def co_session_rank(
     of its category.
 
     Because a product without edges jumps to the same uniform distribution
-    as the teleport, the scores are the normalized fixed point of the leaky
-    iteration ``y = (1 - d) / N + d * (flow along edges)``, in which mass at
-    such products simply drains away. Each step is then one join and one
-    aggregate; the scores are checkpointed every ``check_every`` steps
-    (which also cuts the lineage), and iteration stops once no score moves
-    by more than ``tolerance``. Scores are normalized per category at the end.
-    Raises an error if they still move after ``max_iterations`` steps.
+    as the teleport, the scores are the normalized fixed point of
+    ``y = (1 - d) / N + d * (flow along edges)``, in which mass at such
+    products simply drains away. The graph is undirected, so all eigenvalues
+    are real and Chebyshev steps apply, which need far fewer rounds than plain
+    ones. A step is one join and one aggregate: every product has an edge of
+    no weight to itself that carries its last two scores along. The scores are
+    checkpointed every ``check_every`` steps, until none moves by more than
+    ``tolerance``, and normalized per category at the end. Raises an error if
+    they still move after ``max_iterations`` steps.
     """
     shared_dir(pairs.sparkSession)
-    both = pairs.select("category", F.col("product_a").alias("src"), F.col("product_b").alias("dst"), "sessions")
+    both = pairs.select("category", F.col("product_a").alias("node"), F.col("product_b").alias("dst"), "sessions")
     both = both.unionByName(
-        pairs.select("category", F.col("product_b").alias("src"), F.col("product_a").alias("dst"), "sessions")
+        pairs.select("category", F.col("product_b").alias("node"), F.col("product_a").alias("dst"), "sessions")
     )
-    wsum = both.groupBy("category", "src").agg(F.sum("sessions").alias("_sf_w"))
-    edges = both.join(wsum, on=["category", "src"]).select(
-        "category", F.col("src").alias("node"), "dst", (F.col("sessions") / F.col("_sf_w")).alias("p")
-    ).checkpoint()
+    weight = both.groupBy("category", "node").agg(F.sum("sessions").alias("_sf_w"))
     n = nodes.select("category", F.col("product").alias("node")).distinct()
     size = n.groupBy("category").agg(F.count(F.lit(1)).cast("double").alias("_sf_n"))
-    # Every node with its teleport share; a node without in-edges keeps just that.
-    base = n.join(size, "category").select(
-        "category", F.col("node").alias("dst"), (F.lit(1 - damping) / F.col("_sf_n")).alias("_sf_f")
+    start = n.join(size, "category").select("category", "node", (1 / F.col("_sf_n")).alias("score")).checkpoint()
+    edges = both.join(weight, ["category", "node"]).select(
+        "category", "node", "dst", (damping * F.col("sessions") / F.col("_sf_w")).alias("p"), F.lit(None).cast("double").alias("jump")
+    ).unionByName(
+        start.select("category", "node", F.col("node").alias("dst"), F.lit(0.0).alias("p"), ((1 - damping) * F.col("score")).alias("jump"))
     ).checkpoint()
-    rank = base.select("category", F.col("dst").alias("node"), F.col("_sf_f").alias("score"))
 
-    def step(r: DataFrame) -> DataFrame:
-        flow = r.join(edges, ["category", "node"]).select(
-            "category", "dst", (F.lit(damping) * F.col("score") * F.col("p")).alias("_sf_f")
-        )
-        return flow.unionByName(base).groupBy("category", "dst").agg(F.sum("_sf_f").alias("score")).select(
-            "category", F.col("dst").alias("node"), "score"
+    def step(r: DataFrame, omega: float) -> DataFrame:
+        own = F.col("jump").isNotNull()
+        flow = r.join(edges, ["category", "node"]).groupBy("category", "dst").agg(
+            F.sum(F.col("score") * F.col("p") + F.coalesce("jump", F.lit(0.0))).alias("_sf_plain"),
+            F.max(F.when(own, F.col("score"))).alias("_sf_last"),
+            F.max(F.when(own, F.col("before"))).alias("_sf_before"),
         )
-
-    done = 0
-    while done < max_iterations:
-        prev = rank
-        for _ in range(check_every):
-            rank = step(rank)
-        rank = rank.checkpoint()
-        done += check_every
-        moved = rank.join(prev.withColumnRenamed("score", "_sf_prev"), ["category", "node"]).agg(
-            F.max(F.abs(F.col("score") - F.col("_sf_prev")))
-        ).first()[0]
-        if moved is None or moved < tolerance:
-            break
+        ahead = omega * (F.col("_sf_plain") - F.col("_sf_before")) + F.col("_sf_before")
+        return flow.select("category", F.col("dst").alias("node"), ahead.alias("score"), F.col("_sf_last").alias("before"))
+
+    rank = start.withColumn("before", F.col("score"))
+    omega = 1.0
+    for done in range(1, max_iterations + 1):
+        rank = step(rank, omega)
+        omega = 1 / (1 - damping**2 / 2) if done == 1 else 1 / (1 - damping**2 * omega / 4)
+        if done % check_every == 0:
+            rank = rank.checkpoint()
+            moved = rank.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0]
+            if moved is None or moved < tolerance:
+                break
     else:
         raise RuntimeError(f"scores still move after {max_iterations} steps")
     total = rank.groupBy("category").agg(F.sum("score").alias("_sf_t"))

@@ -1,9 +1,11 @@
-"""Activity analytics jobs over the main event delivery (``shop_events``)."""
+"""Activity analytics jobs, most of them over the main event delivery (``shop_events``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sessionflow.functions import epoch_date
 from sessionflow.operators import activity as A
 from sessionflow.operators import sessions as S
 from sessionflow.plans import sql as Q
@@ -174,3 +176,80 @@ FROM (SELECT category, user_id, s_start,
       FROM {Q.tagged_sql('shop_events', UC)} GROUP BY ALL)
 GROUP BY category
 """
+
+
+def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, sessions going from view to cart, checkout and purchase in time order."""
+    return A.ordered_session_funnel(load_table(spark, data_dir, "shop_events"))
+
+
+def _next_pick_sql(before: str, number: int, step: str) -> str:
+    """Add ``t<number>``, each session's first ``step`` at or after its previous pick."""
+    return f"""SELECT p.*, (SELECT min(t.event_ts) FROM t WHERE t.user_id = p.user_id AND t.category = p.category
+        AND t.s_start = p.s_start AND t.event_type = '{step}' AND t.event_ts >= p.t{number - 1}) AS t{number}
+    FROM {before} p"""
+
+
+ORDERED_SESSION_FUNNEL_SQL = f"""
+WITH t AS {Q.tagged_sql('shop_events', UC)},
+p0 AS (SELECT DISTINCT user_id, category, s_start, s_start AS t0 FROM t),
+p1 AS ({_next_pick_sql('p0', 1, 'page_view')}), p2 AS ({_next_pick_sql('p1', 2, 'add_to_cart')}),
+p3 AS ({_next_pick_sql('p2', 3, 'checkout_start')}), p4 AS ({_next_pick_sql('p3', 4, 'purchase')})
+SELECT category, count(t1) AS page_view_sessions, count(t2) AS add_to_cart_sessions,
+       count(t3) AS checkout_start_sessions, count(t4) AS purchase_sessions,
+       CAST(count(t4) AS DOUBLE) / nullif(count(t1), 0) AS purchase_rate
+FROM p4 GROUP BY category
+"""
+
+
+def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a session in one category is followed within an hour by one in another."""
+    return A.category_transitions(_sessions(spark, data_dir))
+
+
+CATEGORY_TRANSITIONS_SQL = f"""
+WITH s AS {Q.sessions_sql('shop_events', UC)}
+SELECT a.category AS from_category, b.category AS to_category, count(DISTINCT a.session_id) AS transitions
+FROM s a JOIN s b ON a.user_id = b.user_id AND a.category <> b.category
+  AND b.session_start_ts > a.session_end_ts AND b.session_start_ts <= a.session_end_ts + 3600
+GROUP BY ALL
+"""
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in carts, with the session they were last added in."""
+    return A.abandoned_carts(load_table(spark, data_dir, "shop_events"))
+
+
+ABANDONED_CARTS_SQL = f"""
+WITH t AS {Q.tagged_sql('shop_events', UC)}
+SELECT user_id, category, product, max(event_ts) AS added_ts,
+       '#' || user_id || '#' || category || '#' || CAST(arg_max(s_start, event_ts) AS VARCHAR) AS session_id,
+       arg_max(s_end, event_ts) AS session_end_ts
+FROM t WHERE product IS NOT NULL AND event_type = 'add_to_cart' AND NOT EXISTS (
+  SELECT 1 FROM t g WHERE g.user_id = t.user_id AND g.category = t.category AND g.product = t.product
+    AND g.event_type IN ('remove_from_cart', 'purchase') AND g.event_ts >= t.event_ts)
+GROUP BY user_id, category, product
+"""
+
+
+def daily_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users active on later days, over stored sessions and both deliveries."""
+    stored = load_table(spark, data_dir, "prior_sessions")
+    seconds = [S.valid_events(load_table(spark, data_dir, t), UC).select("user_id", "event_ts") for t in ("shop_events", "new_events")]
+    seconds += [stored.select("user_id", F.col(c).alias("event_ts")) for c in ("session_start_ts", "session_end_ts")]
+    active = [s.select("user_id", epoch_date("event_ts").alias("active_date")) for s in seconds]
+    return A.user_retention(active[0].unionByName(active[1]).unionByName(active[2]).unionByName(active[3]))
+
+
+DAILY_USER_RETENTION_SQL = f"""
+WITH seconds AS (
+  SELECT user_id, event_ts FROM {Q.valid_sql('shop_events', UC)} UNION SELECT user_id, event_ts FROM {Q.valid_sql('new_events', UC)}
+  UNION SELECT user_id, session_start_ts FROM prior_sessions UNION SELECT user_id, session_end_ts FROM prior_sessions),
+days AS (SELECT DISTINCT user_id, CAST(make_timestamp(event_ts * 1000000) AS DATE) AS d FROM seconds),
+cohorts AS (SELECT user_id, min(d) AS cohort_date FROM days GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM cohorts GROUP BY cohort_date)
+SELECT cohort_date, CAST(d - cohort_date AS INTEGER) AS day_number, cohort_users, count(*) AS active_users,
+       CAST(count(*) AS DOUBLE) / cohort_users AS retention
+FROM days JOIN cohorts USING (user_id) JOIN sizes USING (cohort_date) GROUP BY cohort_date, d, cohort_users
+"""

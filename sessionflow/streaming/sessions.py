@@ -2,17 +2,18 @@
 
 Rows arrive in arrival order. A valid row is *late* when it was stored more
 than ``late_after_seconds`` after it happened; late rows go to a side output
-and take no part in sessions. The event-time watermark trails the newest
+and take no part in sessions. So do rows dated after their arrival, which
+would push the watermark past the rows that follow them. The event-time watermark trails the newest
 event by ``late_after_seconds``: every on-time row is at most that old when
 it arrives, so the watermark never drops one, and a session is emitted once,
 when the watermark has passed its end plus the gap. Sessions are Spark's
 ``session_window`` with the gap as its duration; a gap of exactly the gap
 duration stays in the session, as in the batch operators.
 
-Exactly-once output comes from the checkpointed file sinks (and, for the
-category report, from batch-id keyed partial tables written by
-``foreachBatch``): a restart from the checkpoint neither loses nor repeats
-rows. Open sessions live in the state store, so memory grows with the
+Exactly-once output comes from the checkpointed file sinks (and, for tagged
+events and the category report, from tables keyed by batch id that
+``foreachBatch`` writes): a restart from the checkpoint neither loses nor repeats
+rows. The bounds of open sessions live in the state store, so memory grows with the
 sessions open within the watermark delay, not with the stream's length.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.functions import format_session_time, parse_event_time, session_id
 from sessionflow.operators import reports as R
+from sessionflow.operators import sessions as S
 
 UC = ("user_id", "category")
 GAP_SECONDS = 300
@@ -51,26 +53,27 @@ def split_late(
     late_after_seconds: int = LATE_AFTER_SECONDS,
     time_col: str = "event_time",
 ) -> tuple[DataFrame, DataFrame]:
-    """(on-time valid rows, late valid rows), both with ``event_ts``.
+    """(on-time valid rows, valid rows set aside), both with ``event_ts``.
 
-    The watermark is declared before invalid rows are dropped, so any row
-    with a readable time (a heartbeat with null keys, say) moves it.
+    Set aside are late rows and rows dated after their arrival. The watermark
+    is declared before invalid rows are dropped, so any row with a readable
+    time (a heartbeat with null keys, say) moves it.
     """
     ev = stream.withColumn("_sf_time", F.timestamp_seconds(parse_event_time(time_col)))
-    # One second more than the limit: a row of exactly that age can still join
-    # the session that ended a full gap before it.
-    ev = ev.withWatermark("_sf_time", f"{late_after_seconds + 1} seconds")
-    # Both checks are written on the event-time column itself: Catalyst does
-    # not move such predicates below the watermark, so rows dropped here
-    # (heartbeats with null keys) still advance it.
+    t = F.unix_seconds("_sf_time")
+    delay = F.floor(F.unix_micros("received_at") / 1_000_000) - t
+    aside = F.coalesce((delay > late_after_seconds) | (delay < 0), F.lit(False))
     keys_ok = F.lit(True)
     for k in keys:
         keys_ok = keys_ok & F.col(k).isNotNull()
-    t = F.unix_seconds("_sf_time")
-    valid = ev.where(F.when(keys_ok, F.col("_sf_time")).isNotNull()).withColumn("event_ts", t)
-    delay = F.floor(F.unix_micros("received_at") / 1_000_000) - F.col("event_ts")
-    is_late = delay > late_after_seconds
-    return valid.where(~is_late), valid.where(is_late)
+    # The check is written on the event-time column itself: Catalyst does not
+    # move such predicates below the watermark, so rows dropped here
+    # (heartbeats with null keys) still advance it.
+    valid = F.when(keys_ok, F.col("_sf_time")).isNotNull()
+    # One second more than the limit: a row of exactly that age can still join
+    # the session that ended a full gap before it.
+    ontime = ev.where(~aside).withWatermark("_sf_time", f"{late_after_seconds + 1} seconds").where(valid)
+    return ontime.withColumn("event_ts", t), ev.where(aside & valid).withColumn("event_ts", t)
 
 
 def session_stream(
@@ -92,32 +95,6 @@ def session_stream(
     )
 
 
-def sessionized_event_stream(
-    ontime: DataFrame,
-    columns: Sequence[str],
-    keys: Sequence[str] = UC,
-    gap_seconds: int = GAP_SECONDS,
-) -> DataFrame:
-    """Each on-time row with its session's id, start and end, once the session ends.
-
-    A session's rows wait in the state store until it is finished; that
-    state is one session's rows, released when the session is emitted.
-    """
-    k = list(keys)
-    agg = ontime.groupBy(*k, F.session_window("_sf_time", f"{gap_seconds} seconds")).agg(
-        F.min("event_ts").alias("_sf_ss"),
-        F.max("event_ts").alias("_sf_se"),
-        F.collect_list(F.struct(*[F.col(c) for c in columns])).alias("_sf_rows"),
-    )
-    rows = agg.select(
-        session_id(k, "_sf_ss").alias("session_id"),
-        format_session_time("_sf_ss").alias("session_start_ts"),
-        format_session_time("_sf_se").alias("session_end_ts"),
-        F.explode("_sf_rows").alias("_sf_r"),
-    )
-    return rows.select(*[F.col(f"_sf_r.{c}").alias(c) for c in columns], "session_id", "session_start_ts", "session_end_ts")
-
-
 def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
@@ -157,12 +134,49 @@ def run_sessionized_event_stream(
     gap_seconds: int = GAP_SECONDS,
     columns: Sequence[str] | None = None,
 ) -> None:
-    """Tag on-time rows into ``out_dir/events``; late rows to ``out_dir/late``."""
+    """Tag on-time rows into ``out_dir/events``; the others go to ``out_dir/late``.
+
+    The stream is first copied to ``out_dir/staged``, and sessions are built
+    over that copy. Only their bounds are kept as state: each batch of
+    finished sessions is joined with the staged rows of its time span and
+    written under its batch id, so a replayed batch replaces its own folder.
+    """
     cols = list(columns or stream.columns)
-    ontime, late = split_late(stream, keys)
+    spark = stream.sparkSession
+    staged = f"{out_dir}/staged"
+    _file_sink(stream.select(*cols), staged, f"{out_dir}/_checkpoints/staged").awaitTermination()
+    copy = spark.readStream.schema(stream.select(*cols).schema).parquet(staged)
+    ontime, late = split_late(copy, keys)
     q1 = _file_sink(late.select(*cols), f"{out_dir}/late", f"{out_dir}/_checkpoints/late")
-    tagged = sessionized_event_stream(ontime, cols, keys, gap_seconds)
-    q2 = _file_sink(tagged, f"{out_dir}/events", f"{out_dir}/_checkpoints/events")
+
+    def write_events(batch: DataFrame, batch_id: int) -> None:
+        found = batch.select(
+            *keys,
+            F.col("session_start_ts").alias("_sf_ss"),
+            F.col("session_end_ts").alias("_sf_se"),
+            "session_id",
+            format_session_time("session_start_ts").alias("session_start_ts"),
+            format_session_time("session_end_ts").alias("session_end_ts"),
+        ).persist()
+        span = found.agg(F.min("session_start_ts"), F.max("session_end_ts")).first()
+        if span[0] is not None:
+            rows, _ = split_late(spark.read.schema(copy.schema).parquet(staged), keys)
+            # Valid times sort as text, so the scan skips files outside the span.
+            near = rows.where(F.col("event_time").between(*span))
+            tagged = S.assign_sessions(near, found, keys, "event_ts", "_sf_ss", "_sf_se")
+            tagged.select(*cols, "session_id", "session_start_ts", "session_end_ts").write.mode("overwrite").parquet(
+                f"{out_dir}/events/batch={batch_id}"
+            )
+        found.unpersist()
+
+    q2 = (
+        session_stream(ontime, keys, gap_seconds)
+        .writeStream.foreachBatch(write_events)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/events")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
     q1.awaitTermination()
     q2.awaitTermination()
 

@@ -110,6 +110,20 @@ def test_run_report_file_to_file(spark, tmp_path, mode):
     assert len(back) == expected
 
 
+def test_run_report_to_several_files(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    for i in range(3):
+        (src / f"log{i}.tsv").write_text(f"c\tp\tuser {i}\t2026-03-02 00:00:0{i}\tpage_view\n")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = job.run_report(spark, "SessionizedEvents", str(src), str(tmp_path / "out"), single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(list((tmp_path / "out").glob("part-*"))) > 1
+    assert read_report(spark, out, job.report_schema("SessionizedEvents")).count() == 3
+
+
 def test_unknown_mode_writes_nothing(spark, tmp_path):
     out = tmp_path / "never"
     with pytest.raises(ValueError):

@@ -28,6 +28,20 @@ def test_pairs_brute_force(spark):
     assert got == want
 
 
+def test_pairs_of_a_session_with_very_many_products(spark):
+    products = [f"p{i:04d}" for i in range(2500)]
+    rows = [("u", "k", p, f"2026-03-02 00:00:{i % 60:02d}") for i, p in enumerate(products)]
+    rows += [("v", "k", "p0001", "2026-03-02 00:00:00"), ("v", "k", "p2400", "2026-03-02 00:01:00")]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        pairs = P.co_session_pairs(P.session_products(spark.createDataFrame(rows, EVENTS)), tile=100).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert pairs.count() == pairs.select("product_a", "product_b").distinct().count() == 2500 * 2499 // 2
+    assert pairs.where("product_a >= product_b").count() == 0
+    assert [tuple(r) for r in pairs.where("sessions > 1").collect()] == [("k", "p0001", "p2400", 2)]
+
+
 def _pagerank(nodes, edges, d=0.85):
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)

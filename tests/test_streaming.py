@@ -64,3 +64,22 @@ def test_event_as_late_as_allowed_joins_its_session(spark, tmp_path):
         ST.run_session_stream(ST.read_event_stream(spark, land, files_per_trigger=1), out)
     got = spark.read.parquet(f"{out}/sessions").where("user_id = 'u'").collect()
     assert [(r.session_end_ts - r.session_start_ts, r.event_count) for r in got] == [(300, 2)]
+
+
+def test_tagged_events_and_category_report_across_restarts(spark, tmp_path):
+    heartbeat = [(None, None, None, "2100-01-01 00:00:00", None, dt.datetime(2100, 1, 1))]
+    first = [_row("u", 0, 1), _row("u", 300, 2), _row("u", 300, 2), _row("v", 90, 0, "d"), _row("w", 500_000, -400_000)]
+    second = [_row("u", 600, 3), _row("u", 901, 3), _row("u", 200, 7200), _row("v", 4000, 1, "d")]
+    land, tagged, report = (str(tmp_path / x) for x in ("land", "tagged", "report"))
+    for i, rows in enumerate([first, second, heartbeat, heartbeat]):
+        _land(spark, land, rows, 1_000_000_000_000 + 10_000 * i)
+        ST.run_sessionized_event_stream(ST.read_event_stream(spark, land, files_per_trigger=1), tagged)
+        ST.run_category_report_stream(ST.read_event_stream(spark, land, files_per_trigger=1), report)
+
+    ontime = spark.createDataFrame(first[:4] + second[:2] + second[3:], ST.SHOP_SCHEMA)
+    want = S.sessionize_events(ontime)
+    got = spark.read.parquet(f"{tagged}/events").select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    late = spark.read.parquet(f"{tagged}/late").collect()
+    assert sorted((r.user_id, r.event_time) for r in late) == [("u", "2026-03-02 00:03:20"), ("w", "2026-03-07 18:53:20")]
+    assert sorted(tuple(r) for r in ST.category_report(spark, report).collect()) == [("c", 2, 1, 600, 0), ("d", 2, 1, 0, 0)]

@@ -55,6 +55,10 @@ CASES = {
     "hourly_active_users": (activity.hourly_active_users, activity.HOURLY_ACTIVE_USERS_SQL),
     "concurrent_sessions_peak": (activity.concurrent_sessions_peak, activity.CONCURRENT_SESSIONS_PEAK_SQL),
     "session_funnel": (activity.session_funnel, activity.SESSION_FUNNEL_SQL),
+    "ordered_session_funnel": (activity.ordered_session_funnel, activity.ORDERED_SESSION_FUNNEL_SQL),
+    "category_transitions": (activity.category_transitions, activity.CATEGORY_TRANSITIONS_SQL),
+    "abandoned_carts": (activity.abandoned_carts, activity.ABANDONED_CARTS_SQL),
+    "daily_user_retention": (activity.daily_user_retention, activity.DAILY_USER_RETENTION_SQL),
     "quarantine_invalid_events": (quality.quarantine_invalid_events, quality.QUARANTINE_INVALID_EVENTS_SQL),
     "line_shape_report": (quality.line_shape_report, quality.LINE_SHAPE_REPORT_SQL),
     "duplicate_event_rows": (quality.duplicate_event_rows, quality.DUPLICATE_EVENT_ROWS_SQL),
