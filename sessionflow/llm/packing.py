@@ -13,10 +13,10 @@ the open end on. No data is exchanged.
 from __future__ import annotations
 
 import os
-from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,25 +54,33 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known words: their hashes in order, and where the ids of each lie."""
+        self.names, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def learn(self, names: np.ndarray, texts: list[str]) -> None:
+        """Tokenize words with the hashes ``names``, in order and none of them known."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        at = np.searchsorted(self.names, names)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.names = np.insert(self.sizes, at, sizes), np.insert(self.names, at, names)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
 
     def __call__(self, words: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many each word has."""
         names, where, which = np.unique(W.word_hashes(words), return_index=True, return_inverse=True)
-        names = names.tolist()
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        new = [i for i, h in enumerate(names) if h not in self.known]
+        if len(self.names) > CACHE_WORDS:
+            self.forget()
+        new = np.isin(names, self.names, assume_unique=True, invert=True)
         data = words.data.tobytes()
-        texts = [data[words.starts[w] : words.ends[w]].decode("utf-8", "replace") for w in where[new]]
-        for i, encoded in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            self.known[names[i]] = array("I", encoded.ids).tobytes()
-        parts = [self.known[h] for h in names]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        flat = np.frombuffer(b"".join(parts), np.uint32)
-        counts = sizes[which]
-        begins = (np.cumsum(sizes) - sizes)[which]
-        return flat[np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
+        self.learn(names[new], [data[words.starts[w] : words.ends[w]].decode("utf-8", "replace") for w in where[new]])
+        at = np.searchsorted(self.names, names)[which]
+        counts = self.sizes[at].astype(np.int64)
+        return self.ids[np.repeat(self.begins[at] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
 
 
 @lru_cache(maxsize=1)
