@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sessionflow.plans import activity, export, job, products, quality, shop, store, stored
+from sessionflow.plans import activity, event_table, export, job, products, quality, restatement, shop, store, stored
 from tests.oracle import compare, duckdb_rows
 
 CASES = {
@@ -66,6 +66,8 @@ CASES = {
     "late_arrival_report": (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     "upsert_session_store": (store.upsert_session_store, store.UPSERT_SESSION_STORE_SQL),
     "session_change_set": (store.session_change_set, store.SESSION_CHANGE_SET_SQL),
+    "load_event_log": (event_table.load_event_log, event_table.LOAD_EVENT_LOG_SQL),
+    "restate_category_days": (restatement.restate_category_days, restatement.RESTATE_CATEGORY_DAYS_SQL),
     "export_sessionized_events_by_day": (
         export.export_sessionized_events_by_day, export.EXPORT_SESSIONIZED_EVENTS_BY_DAY_SQL),
     "product_co_sessions": (products.product_co_sessions, products.PRODUCT_CO_SESSIONS_SQL),
