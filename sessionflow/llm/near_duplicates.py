@@ -29,7 +29,7 @@ from sessionflow.sources.tables import load_table
 SHINGLE_WORDS = 5
 PERCENT = 85
 
-#: At 85 % similarity 32 bands of 5 miss a pair once in 10^8.
+#: 32 bands of 5 miss a pair once in 10^8 at 85 % similarity, and three times in 10^6 at 80 %.
 BANDS, BAND_ROWS = 32, 5
 
 #: Bands with more members are compared in blocks of about BLOCK_MEMBERS.

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import near_dedup
 from sessionflow.llm import near_duplicates as N
 from sessionflow.llm.line_runs import remove_repeated_runs
 from sessionflow.llm.packing import pack
@@ -63,6 +64,14 @@ def test_near_duplicates(make_docs, rng, monkeypatch, small):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_training_data_loses_copies_from_80_percent(spark, make_docs):
+    words = [f"w{i}" for i in range(60)]
+    # One new word leaves 51 of 61 shingles in common, two leave 46 of 66.
+    one, two = [*words[:30], "new", *words[31:]], [*words[:20], "new", *words[21:40], "new", *words[41:]]
+    docs = make_docs([(i, " ".join(w)) for i, w in enumerate([words, one, two])])
+    assert sorted(r.doc_id for r in near_dedup(spark, docs, "").collect()) == [0, 2]
+
+
 def test_components_of_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, i) for i in range(50, 60)], "a long, b long")
     names = {r.node: r.component for r in N.connected_components(links).collect()}
