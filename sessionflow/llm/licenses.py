@@ -25,67 +25,67 @@ from sessionflow.sources.tables import load_table
 #: Phrases that always count, wherever their words stand together.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, expression for the license's names, and a word or part of one that every name holds.
+#: Label and expression for the license's names. Groups in it don't hold others.
 NAMES = [
-    ("0bsd", r"0bsd|zero clause bsd", "bsd"),
-    ("afl-3", r"afl 3(?: 0)?|academic free license(?: v| version)? ?3(?: 0)?", "3"),
-    ("agpl-3", r"agpl ?v?3(?: 0)?(?: only| or later)?|(?:gnu )?affero general public license(?: v| version)? ?3", "3"),
-    ("apache-1", r"apache(?: software)?(?: license)?(?: version| v)? ?1 [01]", "apache"),
-    ("apache-2", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?", "apache"),
-    ("artistic-2", r"artistic(?: license)?(?: version| v)? ?2(?: 0)?", "artistic"),
-    ("beerware", r"beerware|beer ware", "beer"),
-    ("bsd-2", r"bsd 2(?: clause)?|2 clause bsd|simplified bsd|freebsd", "bsd"),
-    ("bsd-3", r"bsd 3(?: clause)?|3 clause bsd|new bsd|modified bsd", "bsd"),
-    ("bsd-4", r"bsd 4(?: clause)?|4 clause bsd|original bsd", "bsd"),
-    ("bsl-1", r"bsl 1 0|boost software license(?: version)?(?: 1 0)?", "1"),
-    ("busl", r"busl 1 1|business source license(?: 1 1)?", "bus"),
-    ("cc-by", r"cc by(?: [1-4] 0)?|creative commons attribution(?: [1-4] 0)?(?: international)?", "c"),
-    ("cc-by-nc", r"cc by nc(?: [1-4] 0)?|creative commons attribution non ?commercial(?: [1-4] 0)?", "nc"),
-    ("cc-by-nc-nd", r"cc by nc nd(?: [1-4] 0)?|creative commons attribution non ?commercial no ?deriv\w+(?: [1-4] 0)?", "n"),
-    ("cc-by-nc-sa", r"cc by nc sa(?: [1-4] 0)?|creative commons attribution non ?commercial share ?alike(?: [1-4] 0)?", "sa"),
-    ("cc-by-nd", r"cc by nd(?: [1-4] 0)?|creative commons attribution no ?deriv\w+(?: [1-4] 0)?", "n"),
-    ("cc-by-sa", r"cc by sa(?: [1-4] 0)?|creative commons attribution share ?alike(?: [1-4] 0)?", "sa"),
-    ("cc0", r"cc0(?: 1 0)?|creative commons zero", "c"),
-    ("cddl-1", r"cddl(?: 1 [01])?|common development and distribution license", "d"),
-    ("cecill-2", r"cecill(?: 2 [01])?", "cecill"),
-    ("cpal-1", r"cpal(?: 1 0)?|common public attribution license", "p"),
-    ("cpl-1", r"cpl(?: 1 0)?|common public license", "p"),
-    ("ecl-2", r"ecl 2 0|educational community license", "e"),
-    ("epl-1", r"epl 1 0|eclipse public license(?: version| v)? ?1(?: 0)?", "1"),
-    ("epl-2", r"epl 2 0|eclipse public license(?: version| v)? ?2(?: 0)?", "2"),
-    ("eupl-1", r"eupl(?: 1 [12])?|european union public licen[cs]e", "eu"),
-    ("fdl-1", r"gfdl(?: 1 [123])?|gnu free documentation license", "g"),
-    ("gpl", r"gnu gpl|gnu general public license|gpl", "g"),
-    ("gpl-2", r"(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?|gnu general public license(?: v| version)? ?2", "2"),
-    ("gpl-3", r"(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?|gnu general public license(?: v| version)? ?3", "3"),
-    ("isc", r"isc", "isc"),
-    ("lgpl-2", r"(?:gnu )?lgpl ?v?2(?: [01])?(?: only| or later)?|gnu (?:lesser|library) general public license(?: v| version)? ?2", "2"),
-    ("lgpl-3", r"(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?|gnu lesser general public license(?: v| version)? ?3", "3"),
-    ("lppl-1", r"lppl(?: 1 3c?)?|latex project public license", "l"),
-    ("mit", r"mit|expat", "it"),
-    ("mit-0", r"mit 0|mit no attribution", "mit"),
-    ("mpl-1", r"mpl 1 1|mozilla public license(?: version| v)? ?1(?: 1)?", "1"),
-    ("mpl-2", r"mpl 2 0|mozilla public license(?: version| v)? ?2(?: 0)?", "2"),
-    ("ms-pl", r"ms pl|microsoft public license", "m"),
-    ("ms-rl", r"ms rl|microsoft reciprocal license", "m"),
-    ("ncsa", r"ncsa|university of illinois ncsa open source license", "ncsa"),
-    ("odbl-1", r"odbl(?: 1 0)?|open (?:data commons open )?database license", "o"),
-    ("ofl-1", r"ofl(?: 1 [01])?|sil open font license", "o"),
-    ("openrail", r"(?:creativeml )?open ?rail(?: m)?", "rail"),
-    ("osl-3", r"osl 3 0|open software license(?: version| v)? ?3", "3"),
-    ("php-3", r"php 3 01?|php license", "php"),
-    ("postgresql", r"postgresql", "postgresql"),
-    ("psf-2", r"psf 2 0|python software foundation license", "p"),
-    ("sspl-1", r"sspl(?: 1 0)?|server side public license", "s"),
-    ("unicode", r"unicode dfs 20\d\d|unicode license", "unicode"),
-    ("unlicense", r"unlicense", "unlicense"),
-    ("upl-1", r"upl 1 0|universal permissive license", "u"),
-    ("vim", r"vim", "vim"),
-    ("w3c", r"w3c", "w3c"),
-    ("wtfpl", r"wtfpl|do what the fuck you want to public license", "w"),
-    ("x11", r"x11", "x11"),
-    ("zlib", r"zlib(?: libpng)?", "zlib"),
-    ("zpl-2", r"zpl 2 [01]|zope public license", "z"),
+    ("0bsd", r"0bsd|zero clause bsd"),
+    ("afl-3", r"afl 3(?: 0)?|academic free license(?: v| version)? ?3(?: 0)?"),
+    ("agpl-3", r"agpl ?v?3(?: 0)?(?: only| or later)?|(?:gnu )?affero general public license(?: v| version)? ?3"),
+    ("apache-1", r"apache(?: software)?(?: license)?(?: version| v)? ?1 [01]"),
+    ("apache-2", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
+    ("artistic-2", r"artistic(?: license)?(?: version| v)? ?2(?: 0)?"),
+    ("beerware", r"beerware|beer ware"),
+    ("bsd-2", r"bsd 2(?: clause)?|2 clause bsd|simplified bsd|freebsd"),
+    ("bsd-3", r"bsd 3(?: clause)?|3 clause bsd|new bsd|modified bsd"),
+    ("bsd-4", r"bsd 4(?: clause)?|4 clause bsd|original bsd"),
+    ("bsl-1", r"bsl 1 0|boost software license(?: version)?(?: 1 0)?"),
+    ("busl", r"busl 1 1|business source license(?: 1 1)?"),
+    ("cc-by", r"cc by(?: [1-4] 0)?(?: international| unported)?|creative commons attribution(?: [1-4] 0)?(?: international| unported)?"),
+    ("cc-by-nc", r"cc by nc(?: [1-4] 0)?(?: international| unported)?|creative commons attribution non ?commercial(?: [1-4] 0)?(?: international| unported)?"),
+    ("cc-by-nc-nd", r"cc by nc nd(?: [1-4] 0)?(?: international| unported)?|creative commons attribution non ?commercial no ?deriv\w+(?: [1-4] 0)?(?: international| unported)?"),
+    ("cc-by-nc-sa", r"cc by nc sa(?: [1-4] 0)?(?: international| unported)?|creative commons attribution non ?commercial share ?alike(?: [1-4] 0)?(?: international| unported)?"),
+    ("cc-by-nd", r"cc by nd(?: [1-4] 0)?(?: international| unported)?|creative commons attribution no ?deriv\w+(?: [1-4] 0)?(?: international| unported)?"),
+    ("cc-by-sa", r"cc by sa(?: [1-4] 0)?(?: international| unported)?|creative commons attribution share ?alike(?: [1-4] 0)?(?: international| unported)?"),
+    ("cc0", r"cc0(?: 1 0)?|creative commons zero"),
+    ("cddl-1", r"cddl(?: 1 [01])?|common development and distribution license"),
+    ("cecill-2", r"cecill(?: 2 [01])?"),
+    ("cpal-1", r"cpal(?: 1 0)?|common public attribution license"),
+    ("cpl-1", r"cpl(?: 1 0)?|common public license"),
+    ("ecl-2", r"ecl 2 0|educational community license"),
+    ("epl-1", r"epl 1 0|eclipse public license(?: version| v)? ?1(?: 0)?"),
+    ("epl-2", r"epl 2 0|eclipse public license(?: version| v)? ?2(?: 0)?"),
+    ("eupl-1", r"eupl(?: 1 [12])?|european union public licen[cs]e"),
+    ("fdl-1", r"gfdl(?: 1 [123])?|gnu free documentation license"),
+    ("gpl", r"gnu gpl|gnu general public license|gpl"),
+    ("gpl-2", r"(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?|gnu general public license(?: v| version)? ?2"),
+    ("gpl-3", r"(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?|gnu general public license(?: v| version)? ?3"),
+    ("isc", r"isc"),
+    ("lgpl-2", r"(?:gnu )?lgpl ?v?2(?: [01])?(?: only| or later)?|gnu (?:lesser|library) general public license(?: v| version)? ?2"),
+    ("lgpl-3", r"(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?|gnu lesser general public license(?: v| version)? ?3"),
+    ("lppl-1", r"lppl(?: 1 3c?)?|latex project public license"),
+    ("mit", r"mit|expat"),
+    ("mit-0", r"mit 0|mit no attribution"),
+    ("mpl-1", r"mpl 1 1|mozilla public license(?: version| v)? ?1(?: 1)?"),
+    ("mpl-2", r"mpl 2 0|mozilla public license(?: version| v)? ?2(?: 0)?"),
+    ("ms-pl", r"ms pl|microsoft public license"),
+    ("ms-rl", r"ms rl|microsoft reciprocal license"),
+    ("ncsa", r"ncsa|university of illinois ncsa open source license"),
+    ("odbl-1", r"odbl(?: 1 0)?|open (?:data commons open )?database license"),
+    ("ofl-1", r"ofl(?: 1 [01])?|sil open font license"),
+    ("openrail", r"(?:creativeml )?open ?rail(?: m)?"),
+    ("osl-3", r"osl 3 0|open software license(?: version| v)? ?3"),
+    ("php-3", r"php 3 01?|php license"),
+    ("postgresql", r"postgresql"),
+    ("psf-2", r"psf 2 0|python software foundation license"),
+    ("sspl-1", r"sspl(?: 1 0)?|server side public license"),
+    ("unicode", r"unicode dfs 20\d\d|unicode license"),
+    ("unlicense", r"unlicense"),
+    ("upl-1", r"upl 1 0|universal permissive license"),
+    ("vim", r"vim"),
+    ("w3c", r"w3c"),
+    ("wtfpl", r"wtfpl|do what the fuck you want to public license"),
+    ("x11", r"x11"),
+    ("zlib", r"zlib(?: libpng)?"),
+    ("zpl-2", r"zpl 2 [01]|zope public license"),
 ]
 
 #: Ways to name a license, most certain first: expression, keyword and confidence.
@@ -109,16 +109,29 @@ NOTICES = [
 ]
 
 
+def spellings(names: str) -> list[str]:
+    """The alternatives of an expression for names."""
+    return re.split(r"\|(?![^(]*\))", names)
+
+
+def fixed_part(spelling: str) -> str:
+    """The longest string that every match of a spelling holds."""
+    return max(re.split(r"\(\?:[^)]*\)\??|\[[^]]*\]|\\\w\+?|.\?", spelling), key=len)
+
+
 class Rule(NamedTuple):
+    """``pattern`` can match only where ``keyword`` occurs and, if there are ``names``, one of those."""
+
     label: str
     pattern: str
-    keywords: tuple[str, ...]
+    keyword: str
+    names: tuple[str, ...]
     confidence: float
 
 
 #: All rules in order of priority.
-RULES = [Rule(label, form.format(name=names), (word, key), sure) for form, word, sure in FORMS for label, names, key in NAMES]
-RULES += [Rule(label, pattern, (word,), sure) for label, pattern, word, sure in NOTICES]
+RULES = [Rule(label, form.format(name=names), word, tuple(map(fixed_part, spellings(names))), sure) for form, word, sure in FORMS for label, names in NAMES]
+RULES += [Rule(label, pattern, word, (), sure) for label, pattern, word, sure in NOTICES]
 
 NOTICE = (
     "struct<n_words: bigint, n_base: bigint, first_word: bigint, last_word: bigint, base_labels: array<string>, "
@@ -154,7 +167,7 @@ def notice_finder() -> Callable[[pa.Array], pa.Array]:
     def prepare() -> None:
         import ahocorasick
 
-        state["keywords"] = sorted({k for rule in RULES for k in rule.keywords if len(k) > 4})
+        state["keywords"] = sorted({k for rule in RULES for k in (rule.keyword, *rule.names) if len(k) > 4})
         automaton = ahocorasick.Automaton()
         for i, k in enumerate(state["keywords"]):
             automaton.add_word(k, i)
@@ -167,7 +180,7 @@ def notice_finder() -> Callable[[pa.Array], pa.Array]:
     def detect(text: str, held: set[str]) -> tuple[set[str], float]:
         found = []
         for i, rule in enumerate(RULES):
-            if all(k in held or len(k) <= 4 and k in text for k in rule.keywords):
+            if rule.keyword in held and (not rule.names or any(k in held or len(k) <= 4 and k in text for k in rule.names)):
                 found += [((state["priority"][i], i), m.start(), m.end()) for m in state["rules"][i].finditer(text)]
         best = resolve([(p, a, b) for (p, _), a, b in found])
         rules = {RULES[i] for (p, i), a, b in found if (p, a, b) in best}

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sessionflow.llm import decontamination as D
-from sessionflow.llm.licenses import PHRASES, license_notices, notice_finder, resolve
+from sessionflow.llm.licenses import NAMES, PHRASES, license_notices, notice_finder, resolve, spellings
 from sessionflow.llm.personal_data import find_personal_data
 from sessionflow.llm.quality_outliers import measured, quality_filter
 from sessionflow.llm.secrets import RULES, find_secrets, trigram_query
@@ -63,6 +63,17 @@ def test_longer_license_name_wins(make_docs):
     assert {r.doc_id: r.notice.labels for r in license_notices(docs, ["doc_id"]).collect()} == {1: ["bsd-3"], 2: ["cc-by-nc", "cc-by-nc-sa"], 3: []}
 
 
+def test_every_spelling_of_a_license_is_found():
+    def example(spelling, whole):
+        text = re.sub(r"\(\?:([^|)]*)[^)]*\)(\??)", lambda m: m[1] if whole or not m[2] else "", spelling)
+        text = re.sub(r"\[(\d).*?\]", r"\1", text.replace("[cs]", "s")).replace(r"\w+", "ative").replace(r"\d", "1")
+        return re.sub(r"(.)\?", r"\1" if whole else "", text)
+
+    named = [(label, example(x, whole)) for label, names in NAMES for x in spellings(names) for whole in (True, False)]
+    found = notice_finder()(pa.array([f"Licensed under the {text}" for _, text in named])).to_pylist()
+    assert [x for x, notice in zip(named, found) if x[0] not in notice["labels"]] == []
+
+
 def overlap(text, items, window=13):
     w, hit, ids = plain_words(text), set(), set()
     for item, t in items:
