@@ -29,10 +29,11 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 NAMES = [
     ("0bsd", r"0bsd|zero clause bsd"),
     ("afl-3", r"afl 3(?: 0)?|academic free license(?: v| version)? ?3(?: 0)?"),
+    ("agpl", r"(?:gnu )?agpl|(?:gnu )?affero general public license"),
     ("agpl-3", r"agpl ?v?3(?: 0)?(?: only| or later)?|(?:gnu )?affero general public license(?: v| version)? ?3"),
-    ("apache-1", r"apache(?: software)?(?: license)?(?: version| v)? ?1 [01]"),
-    ("apache-2", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("artistic-2", r"artistic(?: license)?(?: version| v)? ?2(?: 0)?"),
+    ("apache-1", r"apache(?: software)? license(?: version| v)? ?1 [01]|apache(?: software)?(?: version| v)? ?1 [01]"),
+    ("apache-2", r"apache(?: software)? license(?: version| v)? ?2(?: 0)?|apache(?: software)?(?: version| v)? ?2(?: 0)?"),
+    ("artistic-2", r"artistic license(?: version| v)? ?2(?: 0)?|artistic(?: version| v)? ?2(?: 0)?"),
     ("beerware", r"beerware|beer ware"),
     ("bsd-2", r"bsd 2(?: clause)?|2 clause bsd|simplified bsd|freebsd"),
     ("bsd-3", r"bsd 3(?: clause)?|3 clause bsd|new bsd|modified bsd"),
@@ -59,6 +60,7 @@ NAMES = [
     ("gpl-2", r"(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?|gnu general public license(?: v| version)? ?2"),
     ("gpl-3", r"(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?|gnu general public license(?: v| version)? ?3"),
     ("isc", r"isc"),
+    ("lgpl", r"(?:gnu )?lgpl|gnu (?:lesser|library) general public license"),
     ("lgpl-2", r"(?:gnu )?lgpl ?v?2(?: [01])?(?: only| or later)?|gnu (?:lesser|library) general public license(?: v| version)? ?2"),
     ("lgpl-3", r"(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?|gnu lesser general public license(?: v| version)? ?3"),
     ("lppl-1", r"lppl(?: 1 3c?)?|latex project public license"),
@@ -89,16 +91,25 @@ NAMES = [
 ]
 
 #: Ways to name a license, most certain first: expression, keyword and confidence.
+#: ``{closed}`` is a name that says "license", in itself or in a word after it.
 FORMS = [
     (r"spdx license identifier (?:{name})", "spdx license identifier", 1.0),
     (r"licen[cs]ed under (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[cs]e)?", "ed under", 0.95),
-    (r"(?:released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?(?:{name}) licen[cs]e", " under ", 0.9),
+    (r"(?:released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?(?:{closed})", " under ", 0.9),
     (r"licen[cs]e (?:is )?(?:{name})", "licen", 0.7),
-    (r"(?:{name}) licen[cs]e", " licen", 0.6),
+    (r"(?:{closed})", "licen", 0.6),
 ]
 
-#: Notices without a license's name: label, expression, keyword and confidence.
+#: The GNU licenses by what stands before "public license" in their names, and their versions.
+GNU = [("general", "gpl", "23"), ("lesser general", "lgpl", "23"), ("library general", "lgpl", "2"), ("affero general", "agpl", "3")]
+GNU_TERMS = r"under the terms(?: and conditions)? of the gnu {name} public license"
+GNU_VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?{version}"
+
+#: Notices with their own wording: label, expression, keyword and confidence.
 NOTICES = [
+    *((label, GNU_TERMS.format(name=name), f"gnu {name} public license", 0.95) for name, label, _ in GNU),
+    *((f"{label}-{v}", GNU_TERMS.format(name=name) + GNU_VERSION.format(version=v), f"gnu {name} public license", 0.95) for name, label, versions in GNU for v in versions),
+    *((f"mpl-{v}", rf"subject to the (?:terms of the )?mozilla public license(?: version| v)? ?{v}", "mozilla public license", 0.95) for v in "12"),
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted", 0.95),
     ("isc", r"permission to use copy modify and or distribute this software for any purpose with or without fee", "permission to use", 0.95),
     ("bsd", r"redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use", 0.9),
@@ -119,6 +130,11 @@ def fixed_part(spelling: str) -> str:
     return max(re.split(r"\(\?:[^)]*\)\??|\[[^]]*\]|\\\w\+?|.\?", spelling), key=len)
 
 
+def closed(names: str) -> str:
+    """An expression for names that are followed by the word "license" or hold it."""
+    return "|".join(x + ("(?: licen[cs]e)?" if "licen" in x else " licen[cs]e") for x in spellings(names))
+
+
 class Rule(NamedTuple):
     """``pattern`` can match only where ``keyword`` occurs and, if there are ``names``, one of those."""
 
@@ -130,7 +146,7 @@ class Rule(NamedTuple):
 
 
 #: All rules in order of priority.
-RULES = [Rule(label, form.format(name=names), word, tuple(map(fixed_part, spellings(names))), sure) for form, word, sure in FORMS for label, names in NAMES]
+RULES = [Rule(label, form.format(name=names, closed=closed(names)), word, tuple(map(fixed_part, spellings(names))), sure) for form, word, sure in FORMS for label, names in NAMES]
 RULES += [Rule(label, pattern, word, (), sure) for label, pattern, word, sure in NOTICES]
 
 NOTICE = (
@@ -184,7 +200,10 @@ def notice_finder() -> Callable[[pa.Array], pa.Array]:
                 found += [((state["priority"][i], i), m.start(), m.end()) for m in state["rules"][i].finditer(text)]
         best = resolve([(p, a, b) for (p, _), a, b in found])
         rules = {RULES[i] for (p, i), a, b in found if (p, a, b) in best}
-        return {r.label for r in rules}, max((r.confidence for r in rules), default=0.0)
+        labels = {r.label for r in rules}
+        # A GNU license's text also names it without the version.
+        labels -= {label for _, label, versions in GNU if any(f"{label}-{v}" in labels for v in versions)}
+        return labels, max((r.confidence for r in rules), default=0.0)
 
     def find(text: pa.Array) -> pa.Array:
         if not state:

@@ -74,6 +74,21 @@ def test_every_spelling_of_a_license_is_found():
     assert [x for x, notice in zip(named, found) if x[0] not in notice["labels"]] == []
 
 
+def test_license_headers():
+    gnu = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or any later version. You should have received a copy of the GNU {}."
+    names = [("General Public License", "3", "gpl-3"), ("Lesser General Public License", "2.1", "lgpl-2"), ("Affero General Public License", "3", "agpl-3")]
+    texts = {gnu.format(name, version, name): [label] for name, version, label in names} | {
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation": ["gpl-2"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+        "released under the GNU General Public License v3": ["gpl-3"],
+        "Released under the Unlicense": ["unlicense"],
+        "See the GNU General Public License.": ["gpl"],
+        "the Artistic License 2.0": ["artistic-2"],
+        "an artistic 2 and a gpl": [],
+    }
+    assert [x["labels"] for x in notice_finder()(pa.array(list(texts))).to_pylist()] == list(texts.values())
+
+
 def overlap(text, items, window=13):
     w, hit, ids = plain_words(text), set(), set()
     for item, t in items:
