@@ -1,11 +1,13 @@
 """Find personal data by fixed patterns, then by the contexts in which it stands.
 
 Addresses and numbers of a known form are the seeds. The words before and after
-a seed are its lexical patterns. Every other word with a digit is a candidate
-and has such patterns too. A pattern is trusted for a kind of data as far as
+a seed are its lexical patterns. Every other word that stands in a pattern of
+enough seeds is a candidate. A pattern is trusted for a kind of data as far as
 the values seen with it are of that kind, and a value as far as its patterns
 are; the two scores are worked out in turns over the graph of patterns and
-values. Values that trusted patterns point to are then personal data as well.
+values. Values that trusted patterns point to are then personal data as well;
+one without a digit may be an ordinary word, and counts only if it stands in
+trusted patterns most of the time.
 
 Everything here is built from Spark's own functions.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm.staging import bind, staged
+from sessionflow.llm.staging import addressed, bind, staged
 from sessionflow.sources.tables import load_table
 
 #: Kinds in the order in which spans that start together are listed. The
@@ -34,8 +36,8 @@ KINDS = {
 #: A text without this character, or match of this expression, can't hold the kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 
-#: A word with a digit that no word character precedes.
-CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Words of a text that are looked at together.
+BLOCK = r"(?:\s*+\S++){1,64}+"
 
 #: Characters of text next to a value in which its context word is looked for.
 NEAR = 64
@@ -96,27 +98,83 @@ def base_spans(text: F.Column) -> F.Column:
     return F.array_sort(F.concat(*each))
 
 
-def trusted_values(seen: DataFrame) -> DataFrame:
-    """``value, kind`` of the values without a kind that the patterns around them give away.
+def other_words(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and each word outside the fixed patterns' spans.
 
-    ``seen`` has ``value, kind, before, after`` for every occurrence; ``kind`` is null for candidates.
+    A word has its ``value``, a hash ``word`` of it, the words ``before`` and
+    ``after``, and its place ``at`` in a ``block`` of text, which has a ``start``.
     """
+    text = F.coalesce("text", F.lit(""))
+    kind = "array<struct<text: string, before: string, after: string, start: bigint>>"
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(kind).alias("blocks"))
+
+    def parts(found: F.Column) -> F.Column:
+        return F.transform(
+            found,
+            lambda x, i: F.struct(
+                x.alias("text"),
+                F.lower(F.regexp_extract(F.right(F.get(found, i - 1), F.lit(NEAR)), r"(\S++)\s*+$", 1)).alias("before"),
+                F.lower(F.regexp_extract(F.left(F.get(found, i + 1), F.lit(NEAR)), r"^\s*+(\S++)", 1)).alias("after"),
+            ),
+        )
+
+    def step(acc: F.Column, x: F.Column) -> F.Column:
+        block = F.struct(x["text"].alias("text"), x["before"].alias("before"), x["after"].alias("after"), acc["at"].alias("start"))
+        return F.struct((acc["at"] + F.length(x["text"])).alias("at"), F.array_append(acc["blocks"], block).alias("blocks"))
+
+    blocks = F.aggregate(bind(F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0)), parts), begin, step)["blocks"]
+    spans = F.transform(base_spans(text), lambda s: F.struct(s["start"], s["end"]))
+    # An outer explode works its array out once; an inner one does so again to leave out empty arrays.
+    rows = docs.select(*keep, spans.alias("spans"), F.explode_outer(blocks).alias("block"))
+    values, lower = (F.regexp_extract_all(x, F.lit(r"\S++"), F.lit(0)) for x in (F.col("block.text"), F.lower("block.text")))
+    rows = rows.select(*keep, "spans", "block", values.alias("value"), F.concat(F.array("block.before"), lower, F.array("block.after")).alias("near"))
+    zipped = F.arrays_zip("value", F.col("near").alias("before"), F.slice("near", 3, F.size("near")).alias("after"))
+    found = rows.select(*keep, "spans", "block", F.posexplode_outer(zipped).alias("at", "x")).where("x.value is not null")
+    end = word_end(F.col("at"))
+    apart = (F.size("spans") == 0) | ~F.exists("spans", lambda s: (s["start"] < end) & (end - F.length("x.value") < s["end"]))
+    near = [F.coalesce(cut(F.col(f"x.{side}"), F.lit(NEAR)), F.lit("")).alias(side) for side, cut in (("before", F.right), ("after", F.left))]
+    return found.where(apart).select(*keep, "block", "at", "x.value", *near, F.xxhash64("x.value").alias("word"))
+
+
+def word_end(at: F.Column) -> F.Column:
+    """Where word number ``at`` of a ``block`` ends in the text."""
+    pieces = F.regexp_extract_all("block.text", F.lit(r"\s*+\S++"), F.lit(0))
+    return F.col("block.start") + F.length(F.array_join(F.slice(pieces, 1, at + 1), ""))
+
+
+def with_patterns(seen: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` once for each pattern in which a value stands."""
     pattern = F.explode(F.array(F.concat(F.lit("before "), "before"), F.concat(F.lit("after "), "after")))
-    edges = staged(seen.select("value", "kind", pattern.alias("pattern")).where("pattern not in ('before ', 'after ')").distinct(), "pattern_graph")
-    seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT)
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
-    patterns = seeds.join(sizes, "pattern").select("pattern", "kind", "seeds", "size", (F.col("seeds") / F.col("size")).alias("trust"))
-    open_edges = staged(edges.where("kind is null").select("value", "pattern").join(seeds.select("pattern").distinct(), "pattern"), "open_values")
+    return seen.select(*keep, pattern.alias("pattern")).where("pattern not in ('before ', 'after ')")
+
+
+def trusted_values(seeds: DataFrame, words: DataFrame) -> DataFrame:
+    """``word, kind, beside`` of the words that the patterns around them give away.
+
+    ``seeds`` has ``value, kind, before, after`` for every occurrence, and
+    ``words`` is from ``other_words``. ``beside`` tells how often a word stands in
+    trusted patterns.
+    """
+    known = staged(with_patterns(seeds, "value", "kind").distinct(), "seed_patterns")
+    counts = known.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT)
+    counts = staged(counts, "patterns")
+    names = counts.select("pattern").distinct()
+    edges = staged(with_patterns(words, "word").join(names, "pattern", "left_semi").groupBy("word", "pattern").agg(F.count("*").alias("times")), "open_values")
+    sizes = known.join(names, "pattern", "left_semi").groupBy("pattern").count().union(edges.groupBy("pattern").count())
+    sizes = sizes.groupBy("pattern").agg(F.sum("count").alias("size"))
+    patterns = counts.join(sizes, "pattern").select("pattern", "kind", "seeds", "size", (F.col("seeds") / F.col("size")).alias("trust"))
     for _ in range(TURNS):
         patterns = staged(patterns, "patterns")
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))
-        values = open_edges.join(patterns, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("score"), F.max("trust").alias("best"))
-        values = staged(values, "values")
-        gained = open_edges.join(values, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
+        beside = [F.sum(F.when((F.col("trust") >= TRUSTED) & F.col("pattern").startswith(side), F.col("times")).otherwise(0)) for side in ("before ", "after ")]
+        values = edges.join(patterns, "pattern").groupBy("word", "kind")
+        values = staged(values.agg((1 - doubt).alias("score"), F.max("trust").alias("best"), F.greatest(*beside).alias("beside")), "values")
+        gained = edges.join(values, "word").groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
         trust = (F.col("seeds") + F.coalesce("gained", F.lit(0.0)) * F.col("seeds") / F.col("size")) / F.col("size")
         patterns = patterns.join(gained, ["pattern", "kind"], "left").select("pattern", "kind", "seeds", "size", F.least(trust, F.lit(1.0)).alias("trust"))
     sure = values.where((F.col("score") >= CERTAIN) & (F.col("best") >= TRUSTED))
-    return sure.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+    best = F.max_by(F.struct("kind", "beside"), F.struct("score", "kind"))
+    return sure.groupBy("word").agg(best.alias("best")).select("word", "best.*")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -127,18 +185,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     or empty text has none. Equal rows have equal spans, other columns are
     ignored, and an empty table gives an empty one.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), base_spans(text).alias("spans"), located(text, CANDIDATE, "[0-9]").alias("words"))
-    apart = bind(F.col("spans"), lambda spans: F.filter("words", lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))))
-    rows = staged(rows.withColumn("words", apart), "personal_data")
+    docs, *row = addressed(docs)
+    rows = staged(docs.select("doc_id", *row, base_spans(F.coalesce("text", F.lit(""))).alias("spans")), "personal_data")
     seeds = rows.select(F.explode("spans").alias("x")).select("x.value", "x.kind", "x.before", "x.after")
-    words = rows.select("row", F.explode("words").alias("x")).select("row", "x.*")
-    found = trusted_values(seeds.union(words.select("value", F.lit(None).cast("string"), "before", "after")))
-    span = F.struct("start", F.concat(F.lit("context_"), "kind").alias("kind"), "end")
-    more = words.join(found, "value").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("more"))
+    words = other_words(docs, row)
+    found = staged(trusted_values(seeds, words), "found")
+    usual = words.join(found, "word").groupBy("word", "kind", "beside").agg(F.count("*").alias("times"), F.first("value").alias("value"))
+    found = staged(usual.where(F.col("value").rlike("[0-9]") | (2 * F.col("beside") > F.col("times"))).select("word", "kind"), "found")
+    end = word_end(F.col("at"))
+    placed = words.join(found, "word").select(*row, (end - F.length("value")).alias("start"), F.concat(F.lit("context_"), "kind").alias("kind"), end.alias("end"))
+    more = placed.groupBy(*row).agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("more"))
     short = F.transform("spans", lambda x: F.struct(x["start"], x["kind"], x["end"]))
     none = F.array().cast("array<struct<start: bigint, kind: string, end: bigint>>")
-    return rows.join(more, "row", "left").select("doc_id", short.alias("spans"), F.coalesce("more", none).alias("more"))
+    return rows.join(more, row, "left").select("doc_id", short.alias("spans"), F.coalesce("more", none).alias("more"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,3 +164,13 @@ def test_context_gives_unseen_identifier_away(make_docs):
     docs = [(i, f"please write to badge nr{i * 7919 % 1000}@mail.example now") for i in range(20)] + [(99, "please write to badge ab77cd now"), (98, "other k9 here")]
     found = find_personal_data(make_docs(docs)).where(F.size("more") > 0).collect()
     assert [(r.doc_id, [tuple(x) for x in r.more]) for r in found] == [(99, [(22, "context_email", 28)])]
+
+
+def test_context_gives_identifiers_without_digits_away(make_docs):
+    # Made-up addresses, two of them of no known form, and an ordinary word in their place.
+    docs = [(i, f"contact: user{i}@mail.example or call and wait") for i in range(40)]
+    docs += [(97, "contact: anna@localhost or call"), (98, "contact: anna(at)mail or call"), (99, "contact: and or call")]
+    # Mostly ordinary words follow "see", so it gives nothing away.
+    docs += [(200 + i, f"see user{i}@site.example") for i in range(5)] + [(300 + i, f"see {w}") for i, w in enumerate(["me", "you", "them", "77"])]
+    found = find_personal_data(make_docs(docs)).where(F.size("more") > 0).collect()
+    assert {r.doc_id: [tuple(x) for x in r.more] for r in found} == {97: [(9, "context_email", 23)], 98: [(9, "context_email", 21)]}
