@@ -3,7 +3,9 @@
 Each text gets four ratios from its word and line counts. For every language
 and source the minimum covariance determinant estimate gives the centre and
 spread of the three quarters of its texts that lie closest together; a text
-far from that centre, by Mahalanobis distance, is rejected.
+far from that centre, by Mahalanobis distance, is rejected. Few texts tell little
+about their source, so its estimate leans towards that of the whole language, the
+more the fewer they are.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ SHARE = 0.75
 #: Mahalanobis distance beyond which a text is rejected.
 CUTOFF = 6.0
 
-#: Sources with fewer texts in a language are judged together.
-MIN_GROUP = 100
+#: The language's estimate counts as much as so many texts of a source.
+PRIOR = 20
 
 BASE_FAILED = "({s}.n_words < 50 or 100 * {s}.n_repeat_words > 50 * {s}.n_words)"
 
@@ -111,20 +113,34 @@ def fit(rows: DataFrame, share: float = SHARE) -> DataFrame:
             return current
 
 
-def quality_estimates(rows: DataFrame, min_group: int = MIN_GROUP) -> tuple[DataFrame, DataFrame]:
-    """Fits for the staged ``lang, source, statistics``, and the small groups that are judged by language alone."""
+def _lean(groups: DataFrame, prior: float) -> DataFrame:
+    """Estimates of sources, with ``n`` texts each, moved towards their language's (``centre_``, ``precision_``)."""
+
+    def lean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            own = (frame["n"] / (frame["n"] + prior)).to_numpy()[:, None]
+            centre, centre_ = (np.array(frame[c].tolist()).reshape(-1, SIZE) for c in ("centre", "centre_"))
+            cov, cov_ = (np.linalg.inv(np.array(frame[c].tolist()).reshape(-1, SIZE, SIZE)) for c in ("precision", "precision_"))
+            precision = np.linalg.inv(own[:, :, None] * cov + (1 - own[:, :, None]) * cov_).reshape(-1, SIZE * SIZE)
+            yield frame[["lang", "source"]].assign(centre=list(own * centre + (1 - own) * centre_), precision=list(precision))
+
+    return groups.mapInPandas(lean, "lang string, source string, centre array<double>, precision array<double>")
+
+
+def quality_estimates(rows: DataFrame, prior: float = PRIOR) -> DataFrame:
+    """Estimates for each language and source of the staged ``lang, source, statistics``."""
     x = F.array(*[F.expr(r.format(s="statistics")) for r in RATIOS])
-    usable = rows.where("not " + BASE_FAILED.format(s="statistics")).select("lang", "source", x.alias("x"))
-    small = staged(usable.groupBy("lang", "source").count().where(F.col("count") < min_group).select("lang", "source", F.lit(True).alias("small")), "small")
-    grouped = _same_group(usable, small).withColumn("source", F.when(F.col("small").isNull(), F.col("source")))
-    return fit(staged(grouped.drop("small"), "ratios")), small
+    usable = staged(rows.where("not " + BASE_FAILED.format(s="statistics")).select("lang", "source", x.alias("x")), "ratios")
+    whole = fit(usable.withColumn("source", F.lit(None).cast("string")))
+    whole = whole.select(F.col("lang").alias("lang_"), F.col("centre").alias("centre_"), F.col("precision").alias("precision_"))
+    groups = _same_group(fit(usable), usable.groupBy("lang", "source").agg(F.count("*").alias("n")))
+    return staged(_lean(groups.join(whole, F.col("lang").eqNullSafe(F.col("lang_"))), prior), "estimates")
 
 
-def judge(rows: DataFrame, estimates: DataFrame, small: DataFrame, name: str = "statistics", cutoff: float = CUTOFF) -> DataFrame:
+def judge(rows: DataFrame, estimates: DataFrame, name: str = "statistics", cutoff: float = CUTOFF) -> DataFrame:
     """``rows`` with their struct ``name`` widened by ``base_failed`` and ``kept``."""
     row = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
     keyed = rows.select(row.alias("row"), F.col("lang"), F.col("source"))
-    keyed = _same_group(keyed, small).withColumn("source", F.when(F.col("small").isNull(), F.col("source"))).drop("small")
     s = f"row.`{name}`"
     failed = F.expr(BASE_FAILED.format(s=s))
     x = F.when(~failed, F.array(*[F.expr(r.format(s=s)) for r in RATIOS]))
@@ -142,12 +158,12 @@ def quality_filter(docs: DataFrame) -> DataFrame:
     texts of their language and source. Null is a language or source like any
     other. Equal rows share one verdict; an empty table gives an empty one.
     """
-    estimates, small = quality_estimates(staged(measured(docs, ["lang", "source"]), "statistics"))
+    estimates = quality_estimates(staged(measured(docs, ["lang", "source"]), "statistics"))
     name = free_name(docs, "statistics")
-    return judge(measured(docs, docs.columns, name), estimates, small, name).where(f"`{name}`.kept").select(*[f"`{c}`" for c in docs.columns])
+    return judge(measured(docs, docs.columns, name), estimates, name).where(f"`{name}`.kept").select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every row of the documents table."""
     rows = staged(measured(load_table(spark, data_dir, "documents"), ["doc_id", "lang", "source"]), "statistics")
-    return judge(rows, *quality_estimates(rows)).select("doc_id", "statistics.*")
+    return judge(rows, quality_estimates(rows)).select("doc_id", "statistics.*")

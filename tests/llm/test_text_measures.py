@@ -48,6 +48,16 @@ def test_outliers_go_and_ordinary_texts_stay(make_docs, rng):
     assert measured(make_docs([(1, "a b")]), ["doc_id"]).first().statistics.n_words == 2
 
 
+def test_a_small_unusual_source_is_judged_by_itself(make_docs, rng):
+    # Made-up prose from six small sources, texts full of symbols from another, and one such text among the prose.
+    def text(end):
+        return " ".join(rng.choice("abcdefghij") * rng.randint(2, 8) + str(rng.randint(0, 999)) + end * (rng.random() < 0.4) for _ in range(80))
+
+    docs = make_docs([(i, text("#" if i >= 540 else "")) for i in range(621)])
+    docs = docs.withColumn("source", F.expr("case when doc_id = 620 then 's0' when doc_id >= 540 then 'code' else concat('s', doc_id % 6) end"))
+    assert sorted(r.doc_id for r in quality_filter(docs).collect()) == list(range(620))
+
+
 def test_licenses():
     texts = [*ODD, "Under the MIT license", "CC-BY-NC", "cc by ncx", "license. Apache License, Version 2.0", "é under\nthe mit license é"]
     for text, found in zip(texts, notice_finder()(pa.array(texts)).to_pylist()):
