@@ -5,7 +5,7 @@ a seed are its lexical patterns. Every other word that stands in a pattern of
 enough seeds is a candidate. A pattern is trusted for a kind of data as far as
 the values seen with it are of that kind, and a value as far as its patterns
 are; the two scores are worked out in turns over the graph of patterns and
-values. Values that trusted patterns point to are then personal data as well;
+values until they settle. Values that trusted patterns point to are then personal data as well;
 one without a digit may be an ordinary word, and counts only if it stands in
 trusted patterns most of the time.
 
@@ -14,7 +14,9 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.staging import addressed, bind, staged
@@ -36,40 +38,60 @@ KINDS = {
 #: A text without this character, or match of this expression, can't hold the kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 
-#: Words of a text that are looked at together.
-BLOCK = r"(?:\s*+\S++){1,64}+"
+#: Values that must support a pattern, and scores that patterns and values need.
+SUPPORT, TRUSTED, CERTAIN = 5, 0.8, 0.9
+
+#: Scores have settled once none moves by more than this. They only ever rise, to 1 at most, and settle within some ten turns.
+SETTLED, MOST_TURNS = 0.001, 100
+
+#: Stands for each character of known data while the other words are looked at.
+HIDDEN = "\x00"
+
+
+def sums_before(sizes: F.Column) -> F.Column:
+    """For each element of an array of longs, the sum of those before it.
+
+    Sums over groups of elements come first, so n elements take n times root n
+    steps, and no array is copied for each element.
+    """
+    zero = F.lit(0).cast("bigint")
+
+    def total(array: F.Column, start: F.Column, count: F.Column) -> F.Column:
+        return F.aggregate(F.slice(array, start, count), zero, lambda a, x: a + x)
+
+    def within(x: F.Column) -> F.Column:
+        step = F.ceil(F.sqrt(F.size(x))).cast("int")
+        groups = F.transform(F.sequence(F.lit(1), F.size(x), step), lambda at: total(x, at, step))
+        before = bind(groups, lambda g: F.transform(g, lambda _, i: total(g, F.lit(1), i)))
 
-#: Characters of text next to a value in which its context word is looked for.
-NEAR = 64
+        def place(i: F.Column, begins: F.Column) -> F.Column:
+            group = F.floor(i / step).cast("int")
+            return F.get(begins, group) + total(x, group * step + 1, i - group * step)
 
-#: Turns of scoring, values that must support a pattern, and scores that patterns and values need.
-TURNS, SUPPORT, TRUSTED, CERTAIN = 3, 5, 0.8, 0.9
+        return bind(before, lambda begins: F.transform(x, lambda _, i: place(i, begins)))
+
+    return bind(sizes, lambda x: F.when(F.size(x) > 0, within(x)).otherwise(F.array().cast("array<bigint>")))
 
 
 def located(text: F.Column, pattern: str, hint: str) -> F.Column:
     """Matches in a text: where they start and end, in characters, their value and the words next to them."""
     found, pieces = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    kind = "struct<start: bigint, end: bigint, value: string, before: string, after: string>"
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
 
-    def parts(pieces: F.Column) -> F.Column:
-        return F.transform(
-            found,
-            lambda value, i: F.struct(
-                value.alias("value"),
-                F.length(F.get(pieces, i)).alias("gap"),
-                F.lower(F.regexp_extract(F.right(F.get(pieces, i), F.lit(NEAR)), r"(\S++)\s*+$", 1)).alias("before"),
-                F.lower(F.regexp_extract(F.left(F.get(pieces, i + 1), F.lit(NEAR)), r"^\s*+(\S++)", 1)).alias("after"),
-            ),
-        )
+    def spans(matches: F.Column) -> F.Column:
+        sizes = F.transform(matches, lambda x: (F.length(x["gap"]) + F.length(x["value"])).cast("bigint"))
+
+        def span(x: F.Column) -> F.Column:
+            start = x["before"] + F.length(x["match"]["gap"])
+            word_before = F.reverse(F.regexp_extract(F.reverse(x["match"]["gap"]), r"^\s*+(\S++)", 1))
+            word_after = F.regexp_extract(x["match"]["next"], r"^\s*+(\S++)", 1)
+            value = x["match"]["value"]
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), F.lower(word_before).alias("before"), F.lower(word_after).alias("after"))
 
-    def step(acc: F.Column, x: F.Column) -> F.Column:
-        begin = acc["at"] + x["gap"]
-        end = begin + F.length(x["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before"), x["after"].alias("after"))
-        return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
+        return F.transform(F.arrays_zip(matches.alias("match"), sums_before(sizes).alias("before")), span)
 
-    return F.when(text.rlike(hint), F.aggregate(bind(pieces, parts), start, step)["spans"]).otherwise(start["spans"])
+    matches = bind(pieces, lambda p: F.arrays_zip(found.alias("value"), F.slice(p, 1, F.size(p) - 1).alias("gap"), F.slice(p, 2, F.size(p)).alias("next")))
+    none = F.array().cast("array<struct<start: bigint, end: bigint, value: string, before: string, after: string>>")
+    return F.when(text.rlike(hint), bind(matches, spans)).otherwise(none)
 
 
 def _luhn(digits: F.Column) -> F.Column:
@@ -98,103 +120,109 @@ def base_spans(text: F.Column) -> F.Column:
     return F.array_sort(F.concat(*each))
 
 
-def other_words(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and each word outside the fixed patterns' spans.
+def without_known_data(text: F.Column) -> F.Column:
+    """A text of the same length with ``HIDDEN`` in place of the fixed patterns' spans."""
 
-    A word has its ``value``, a hash ``word`` of it, the words ``before`` and
-    ``after``, and its place ``at`` in a ``block`` of text, which has a ``start``.
-    """
-    text = F.coalesce("text", F.lit(""))
-    kind = "array<struct<text: string, before: string, after: string, start: bigint>>"
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(kind).alias("blocks"))
-
-    def parts(found: F.Column) -> F.Column:
-        return F.transform(
-            found,
-            lambda x, i: F.struct(
-                x.alias("text"),
-                F.lower(F.regexp_extract(F.right(F.get(found, i - 1), F.lit(NEAR)), r"(\S++)\s*+$", 1)).alias("before"),
-                F.lower(F.regexp_extract(F.left(F.get(found, i + 1), F.lit(NEAR)), r"^\s*+(\S++)", 1)).alias("after"),
-            ),
-        )
-
-    def step(acc: F.Column, x: F.Column) -> F.Column:
-        block = F.struct(x["text"].alias("text"), x["before"].alias("before"), x["after"].alias("after"), acc["at"].alias("start"))
-        return F.struct((acc["at"] + F.length(x["text"])).alias("at"), F.array_append(acc["blocks"], block).alias("blocks"))
-
-    blocks = F.aggregate(bind(F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0)), parts), begin, step)["blocks"]
-    spans = F.transform(base_spans(text), lambda s: F.struct(s["start"], s["end"]))
-    # An outer explode works its array out once; an inner one does so again to leave out empty arrays.
-    rows = docs.select(*keep, spans.alias("spans"), F.explode_outer(blocks).alias("block"))
-    values, lower = (F.regexp_extract_all(x, F.lit(r"\S++"), F.lit(0)) for x in (F.col("block.text"), F.lower("block.text")))
-    rows = rows.select(*keep, "spans", "block", values.alias("value"), F.concat(F.array("block.before"), lower, F.array("block.after")).alias("near"))
-    zipped = F.arrays_zip("value", F.col("near").alias("before"), F.slice("near", 3, F.size("near")).alias("after"))
-    found = rows.select(*keep, "spans", "block", F.posexplode_outer(zipped).alias("at", "x")).where("x.value is not null")
-    end = word_end(F.col("at"))
-    apart = (F.size("spans") == 0) | ~F.exists("spans", lambda s: (s["start"] < end) & (end - F.length("x.value") < s["end"]))
-    near = [F.coalesce(cut(F.col(f"x.{side}"), F.lit(NEAR)), F.lit("")).alias(side) for side, cut in (("before", F.right), ("after", F.left))]
-    return found.where(apart).select(*keep, "block", "at", "x.value", *near, F.xxhash64("x.value").alias("word"))
-
-
-def word_end(at: F.Column) -> F.Column:
-    """Where word number ``at`` of a ``block`` ends in the text."""
-    pieces = F.regexp_extract_all("block.text", F.lit(r"\s*+\S++"), F.lit(0))
-    return F.col("block.start") + F.length(F.array_join(F.slice(pieces, 1, at + 1), ""))
-
-
-def with_patterns(seen: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` once for each pattern in which a value stands."""
-    pattern = F.explode(F.array(F.concat(F.lit("before "), "before"), F.concat(F.lit("after "), "after")))
-    return seen.select(*keep, pattern.alias("pattern")).where("pattern not in ('before ', 'after ')")
-
-
-def trusted_values(seeds: DataFrame, words: DataFrame) -> DataFrame:
+    def without(kind: str, text: F.Column) -> F.Column:
+        found, pieces = F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0)), F.split(text, KINDS[kind], -1)
+        covers = F.transform(found, lambda x: F.when(is_valid(kind, x), F.repeat(F.lit(HIDDEN), F.length(x))).otherwise(x))
+        parts = F.transform(F.arrays_zip(pieces.alias("piece"), covers.alias("cover")), lambda x: F.concat(x["piece"], F.coalesce(x["cover"], F.lit(""))))
+        return F.when(text.rlike(HINTS[kind]), F.array_join(parts, "")).otherwise(text)
+
+    # A number within another kind's span goes with it.
+    return reduce(lambda rest, kind: bind(rest, lambda x: without(kind, x)), ("email", "phone", "card", "ip"), text)
+
+
+def split_words(text: F.Column) -> F.Column:
+    """What lies between a text's white space characters, empty where two follow each other."""
+    return F.split(F.translate(text, "\t\n\x0b\f\r", " " * 5), " ")
+
+
+def pattern_of(side: str, word: F.Column | str) -> F.Column:
+    """The number of the pattern that a word forms on one side of a value."""
+    return F.xxhash64(F.lit(side), word)
+
+
+def words_beside(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``word, pattern, times``: how often each word that is no known data stands in each of ``patterns``."""
+    words = F.array_remove(split_words(F.lower(without_known_data(F.coalesce("text", F.lit(""))))), "")
+    pairs = bind(words, lambda w: F.arrays_zip(w.alias("left"), F.slice(w, 2, F.size(w)).alias("right")))
+    pairs = docs.select(F.explode_outer(pairs).alias("x")).where("x.right is not null").select("x.*")
+    sides = [F.struct(pattern_of(side, near).alias("pattern"), F.col(word).alias("word")) for side, near, word in (("before", "left", "right"), ("after", "right", "left"))]
+    found = pairs.select(F.explode(F.array(*sides)).alias("x")).select("x.*").join(patterns, "pattern", "left_semi")
+    return found.where(~F.col("word").contains(HIDDEN)).groupBy(F.xxhash64("word").alias("word"), "pattern").agg(F.count("*").alias("times"))
+
+
+def trusted_values(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     """``word, kind, beside`` of the words that the patterns around them give away.
 
-    ``seeds`` has ``value, kind, before, after`` for every occurrence, and
-    ``words`` is from ``other_words``. ``beside`` tells how often a word stands in
-    trusted patterns.
+    ``seeds`` has ``value, kind, before, after`` for every occurrence of known
+    data in ``docs``. ``word`` is a hash, and ``beside`` tells how often the word
+    stands in trusted patterns.
     """
-    known = staged(with_patterns(seeds, "value", "kind").distinct(), "seed_patterns")
-    counts = known.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT)
-    counts = staged(counts, "patterns")
-    names = counts.select("pattern").distinct()
-    edges = staged(with_patterns(words, "word").join(names, "pattern", "left_semi").groupBy("word", "pattern").agg(F.count("*").alias("times")), "open_values")
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("near")) for side in ("before", "after")])
+    known = seeds.select("value", "kind", F.explode(sides).alias("x")).where("x.near != ''")
+    known = staged(known.select("value", "kind", "x.side", F.xxhash64("x.side", "x.near").alias("pattern")).distinct(), "seed_patterns")
+    counts = staged(known.groupBy("pattern", "side", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT), "patterns")
+    names = staged(counts.select("pattern").distinct(), "patterns")
+    edges = staged(words_beside(docs, names), "open_values")
     sizes = known.join(names, "pattern", "left_semi").groupBy("pattern").count().union(edges.groupBy("pattern").count())
     sizes = sizes.groupBy("pattern").agg(F.sum("count").alias("size"))
-    patterns = counts.join(sizes, "pattern").select("pattern", "kind", "seeds", "size", (F.col("seeds") / F.col("size")).alias("trust"))
-    for _ in range(TURNS):
-        patterns = staged(patterns, "patterns")
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))
-        beside = [F.sum(F.when((F.col("trust") >= TRUSTED) & F.col("pattern").startswith(side), F.col("times")).otherwise(0)) for side in ("before ", "after ")]
-        values = edges.join(patterns, "pattern").groupBy("word", "kind")
-        values = staged(values.agg((1 - doubt).alias("score"), F.max("trust").alias("best"), F.greatest(*beside).alias("beside")), "values")
-        gained = edges.join(values, "word").groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
-        trust = (F.col("seeds") + F.coalesce("gained", F.lit(0.0)) * F.col("seeds") / F.col("size")) / F.col("size")
-        patterns = patterns.join(gained, ["pattern", "kind"], "left").select("pattern", "kind", "seeds", "size", F.least(trust, F.lit(1.0)).alias("trust"))
+    share = F.col("seeds") / F.col("size")
+    patterns = staged(counts.join(sizes, "pattern").select("pattern", "side", "kind", share.alias("share"), share.alias("trust")), "patterns")
+    doubt = F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))
+    for _ in range(MOST_TURNS):
+        score = 1 - F.exp(F.sum(doubt).over(Window.partitionBy("word", "kind")))
+        gained = edges.join(patterns, "pattern").select("pattern", "kind", score.alias("score")).groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
+        sized = patterns.join(sizes, "pattern").join(gained, ["pattern", "kind"], "left")
+        trust = F.least(F.col("share") * (1 + F.coalesce("gained", F.lit(0.0)) / F.col("size")), F.lit(1.0))
+        patterns = staged(sized.select("pattern", "side", "kind", "share", trust.alias("trust"), (trust - F.col("trust")).alias("moved")), "patterns")
+        if (patterns.agg(F.max(F.abs("moved"))).first()[0] or 0) <= SETTLED:
+            break
+    else:
+        raise RuntimeError(f"the scores of patterns still move after {MOST_TURNS} turns")
+    beside = [F.sum(F.when((F.col("trust") >= TRUSTED) & (F.col("side") == side), F.col("times")).otherwise(0)) for side in ("before", "after")]
+    values = edges.join(patterns, "pattern").groupBy("word", "kind")
+    values = values.agg((1 - F.exp(F.sum(doubt))).alias("score"), F.max("trust").alias("best"), F.greatest(*beside).alias("beside"))
     sure = values.where((F.col("score") >= CERTAIN) & (F.col("best") >= TRUSTED))
     best = F.max_by(F.struct("kind", "beside"), F.struct("score", "kind"))
     return sure.groupBy("word").agg(best.alias("best")).select("word", "best.*")
 
 
+def occurrences(docs: DataFrame, row: list[str], found: DataFrame) -> DataFrame:
+    """``row`` and ``words`` of the documents that hold words of ``found``: which of a document's words they are, and their kind.
+
+    Words without a digit count only if they mostly stand in trusted patterns.
+    """
+    words = split_words(F.lower(without_known_data(F.coalesce("text", F.lit("")))))
+    each = docs.select(*row, F.posexplode_outer(words).alias("at", "value")).withColumn("word", F.xxhash64("value"))
+    held = each.where("value != ''").join(found, "word").select(*row, "at", "word", "kind", "beside", F.col("value").rlike("[0-9]").alias("number"))
+    held = staged(held, "occurrences")
+    usual = held.groupBy("word").agg(F.count("*").alias("times"), F.first("beside").alias("beside"), F.first("number").alias("number"))
+    usual = staged(usual.where("number or 2 * beside > times").select("word"), "found")
+    return staged(held.join(usual, "word", "left_semi").groupBy(*row).agg(F.collect_list(F.struct("at", "kind")).alias("words")), "occurrences")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, spans, more`` for every row of ``docs`` (doc_id, text).
 
     ``spans`` are those of the fixed patterns and ``more`` those found by their
     context, both with ``start, kind, end`` in characters, end exclusive. A null
-    or empty text has none. Equal rows have equal spans, other columns are
-    ignored, and an empty table gives an empty one.
+    or empty text has none. A text full of data takes little longer than its
+    length asks for. Equal rows have equal spans, other columns are ignored, and
+    an empty table gives an empty one.
     """
     docs, *row = addressed(docs)
     rows = staged(docs.select("doc_id", *row, base_spans(F.coalesce("text", F.lit(""))).alias("spans")), "personal_data")
     seeds = rows.select(F.explode("spans").alias("x")).select("x.value", "x.kind", "x.before", "x.after")
-    words = other_words(docs, row)
-    found = staged(trusted_values(seeds, words), "found")
-    usual = words.join(found, "word").groupBy("word", "kind", "beside").agg(F.count("*").alias("times"), F.first("value").alias("value"))
-    found = staged(usual.where(F.col("value").rlike("[0-9]") | (2 * F.col("beside") > F.col("times"))).select("word", "kind"), "found")
-    end = word_end(F.col("at"))
-    placed = words.join(found, "word").select(*row, (end - F.length("value")).alias("start"), F.concat(F.lit("context_"), "kind").alias("kind"), end.alias("end"))
-    more = placed.groupBy(*row).agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("more"))
+    found = occurrences(docs, row, staged(trusted_values(seeds, docs), "found"))
+    words = bind(split_words(F.col("text")), lambda w: F.arrays_zip(w.alias("word"), sums_before(F.transform(w, lambda x: (F.length(x) + 1).cast("bigint"))).alias("start")))
+
+    def span(x: F.Column, place: F.Column) -> F.Column:
+        return F.struct(place["start"], F.concat(F.lit("context_"), x["kind"]).alias("kind"), (place["start"] + F.length(place["word"])).alias("end"))
+
+    more = bind(words, lambda w: F.transform("words", lambda x: span(x, F.get(w, x["at"]))))
+    more = docs.join(found, row).select(*row, F.array_sort(more).alias("more"))
     short = F.transform("spans", lambda x: F.struct(x["start"], x["kind"], x["end"]))
     none = F.array().cast("array<struct<start: bigint, kind: string, end: bigint>>")
     return rows.join(more, row, "left").select("doc_id", short.alias("spans"), F.coalesce("more", none).alias("more"))
