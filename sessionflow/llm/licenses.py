@@ -111,9 +111,47 @@ NOTICES = [
     *((f"{label}-{v}", GNU_TERMS.format(name=name) + GNU_VERSION.format(version=v), f"gnu {name} public license", 0.95) for name, label, versions in GNU for v in versions),
     *((f"mpl-{v}", rf"subject to the (?:terms of the )?mozilla public license(?: version| v)? ?{v}", "mozilla public license", 0.95) for v in "12"),
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted", 0.95),
-    ("isc", r"permission to use copy modify and or distribute this software for any purpose with or without fee", "permission to use", 0.95),
+    ("isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee", "permission to use", 0.95),
     ("bsd", r"redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use", 0.9),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "free and unencumbered", 0.95),
+    # File headers.
+    ("apache-2", r"you may not use this file except in compliance with the license", "except in compliance with the license", 0.9),
+    ("cddl-1", r"subject to the terms of the common development and distribution license", "common development and distribution", 0.95),
+    ("epl-1", r"made available under the terms of the eclipse public license(?: version| v) ?1", "eclipse public license", 0.95),
+    ("epl-2", r"made available under the terms of the eclipse public license(?: version| v)? ?2", "eclipse public license", 0.95),
+    ("ijg", r"this software is based in part on the work of the independent jpeg group", "independent jpeg group", 0.9),
+    ("cecill-2", r"governed by the cecill(?: [abc])? license", "governed by the cecill", 0.95),
+    # Titles of the GNU licenses, with their dates.
+    ("gpl-2", r"gnu general public license version 2 june 1991", "version 2 june 1991", 0.95),
+    ("gpl-3", r"gnu general public license version 3 29 june 2007", "version 3 29 june 2007", 0.95),
+    ("lgpl-2", r"gnu lesser general public license version 2 1 february 1999", "version 2 1 february 1999", 0.95),
+    ("lgpl-3", r"gnu lesser general public license version 3 29 june 2007", "version 3 29 june 2007", 0.95),
+    ("agpl-3", r"gnu affero general public license version 3 19 november 2007", "version 3 19 november 2007", 0.95),
+    # Sentences that only one license's text holds.
+    ("0bsd", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is", "permission to use", 0.95),
+    ("apache-1", r"this product includes software developed by the apache (?:software foundation|group)", "developed by the apache", 0.9),
+    ("beerware", r"as long as you retain this notice you can do whatever you want with this stuff", "retain this notice", 0.95),
+    ("bsd-3", r"neither the name of(?: \S+){1,20} nor the names of (?:its|their|his|any) contributors may be used to endorse or promote products", "endorse or promote products", 0.95),
+    ("bsd-4", r"all advertising materials mentioning features or use of this software must display", "advertising materials", 0.95),
+    ("bsl-1", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software", "person or organization obtaining", 0.95),
+    ("busl", r"the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use", "make non production use", 0.95),
+    ("cc0", r"has waived all copyright and related or neighboring rights", "waived all copyright", 0.9),
+    ("elastic-2", r"you may not provide the software to third parties as a hosted or managed service", "hosted or managed service", 0.95),
+    ("hpnd", r"permission to use copy modify and distribute this software and its documentation for any purpose(?: and)? without fee is hereby granted", "permission to use", 0.9),
+    ("json", r"the software shall be used for good not evil", "for good not evil", 0.95),
+    ("libpng", r"the png reference library is supplied as is", "png reference library", 0.95),
+    ("ms-pl", r"this license governs use of the accompanying software if you use the software you accept this license", "governs use of the accompanying", 0.8),
+    ("ofl-1", r"this font software is licensed under the sil open font license", "this font software is licensed", 0.95),
+    ("openssl", r"this product includes software developed by the openssl project", "developed by the openssl", 0.95),
+    ("php-3", r"this product includes php software freely available from", "this product includes php", 0.95),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", "without a written agreement", 0.95),
+    ("psf-2", r"psf is making python available to licensee on an as is basis", "making python available", 0.95),
+    ("sleepycat", r"redistributions in any form must be accompanied by information on how to obtain complete source code", "how to obtain complete source code", 0.95),
+    ("unicode", r"permission is hereby granted free of charge to any person obtaining a copy of (?:the unicode data files|data files)", "obtaining a copy of", 0.9),
+    ("upl-1", r"permission is hereby granted free of charge to any person obtaining a copy of this software associated documentation and or data", "associated documentation and or data", 0.95),
+    ("wtfpl", r"you just do what the fuck you want to", "you just do what the", 0.95),
+    ("zlib", r"in no event will the authors be held liable for any damages arising from the use of this software", "authors be held liable", 0.9),
+    # Wordings of no license in particular.
     ("public-domain", r"(?:released|placed|dedicated|is) (?:in|into|to) the public domain", "the public domain", 0.8),
     ("proprietary", r"all rights reserved", "all rights reserved", 0.5),
     ("proprietary", r"(?:may|must) not be (?:copied|reproduced|redistributed) without (?:prior )?(?:written )?permission", "permission", 0.6),
@@ -169,11 +207,13 @@ def plain_words(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
 
 def resolve(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Detections (priority, start, end) without those that lie within one of better priority, or of equal priority and longer."""
-    kept: list[tuple[int, int, int]] = []
-    for order, start, end in sorted(found, key=lambda x: (x[0], x[1] - x[2], x[1])):
-        if not any(a <= start and end <= b for _, a, b in kept):
+    kept = []
+    furthest: dict[int, int] = {}  # how far detections of each priority reach that start here or before
+    for order, start, end in sorted(set(found), key=lambda x: (x[1], -x[2], x[0])):
+        if all(reach < end or other > order for other, reach in furthest.items()):
             kept.append((order, start, end))
-    return kept
+        furthest[order] = max(end, furthest.get(order, end))
+    return sorted(kept, key=lambda x: (x[0], x[1] - x[2], x[1]))
 
 
 def notice_finder() -> Callable[[pa.Array], pa.Array]:
@@ -198,7 +238,7 @@ def notice_finder() -> Callable[[pa.Array], pa.Array]:
         for i, rule in enumerate(RULES):
             if rule.keyword in held and (not rule.names or any(k in held or len(k) <= 4 and k in text for k in rule.names)):
                 found += [((state["priority"][i], i), m.start(), m.end()) for m in state["rules"][i].finditer(text)]
-        best = resolve([(p, a, b) for (p, _), a, b in found])
+        best = set(resolve([(p, a, b) for (p, _), a, b in found]))
         rules = {RULES[i] for (p, i), a, b in found if (p, a, b) in best}
         labels = {r.label for r in rules}
         # A GNU license's text also names it without the version.

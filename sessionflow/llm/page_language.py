@@ -32,8 +32,35 @@ INDEPENDENT = 0.2
 #: Pages of evidence that a wider group's prior is worth to a narrower one.
 WEIGHT = 5.0
 
-#: Parts of a page that hold no text.
-_MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+#: Where a part of a page begins that holds no text, and where such parts end. A named character is a part by itself.
+_BEGIN = re.compile(r"(?i)<(?:(script|style)\b|(!--))?|&#?\w+;")
+_ENDS = {"script": re.compile(r"(?i)</script\s*>"), "style": re.compile(r"(?i)</style\s*>"), "!--": re.compile("-->"), "tag": re.compile(">")}
+
+
+def visible_text(html: str) -> str:
+    """A page with blanks in place of scripts, styles, comments, tags and named characters.
+
+    What is never closed counts as a tag, or as text if no tag ends after it. An
+    end that is missing is looked for once, not for each beginning.
+    """
+    missing: set[str] = set()
+
+    def end(kind: str, at: int) -> int:
+        found = None if kind in missing else _ENDS[kind].search(html, at)
+        if not found:
+            missing.add(kind)
+        return found.end() if found else 0
+
+    parts, done, at = [], 0, 0
+    while begin := _BEGIN.search(html, at):
+        kind = (begin[1] or begin[2] or "").lower()
+        at = begin.end() if begin[0][0] == "&" else kind and end(kind, begin.end()) or end("tag", begin.start())
+        if at:
+            parts.append(html[done : begin.start()])
+            done = at
+        else:
+            at = begin.start() + 1
+    return " ".join([*parts, html[done:]])
 
 
 def trigram_buckets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +102,7 @@ def text_likelihood(model: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     """A function that gives each page's log likelihood in every language of the model."""
 
     def measure(html: pa.Array) -> pa.Array:
-        text = pa.array([_MARKUP.sub(" ", x or "") for x in html.to_pylist()], pa.large_string())
+        text = pa.array([visible_text(x or "") for x in html.to_pylist()], pa.large_string())
         buckets, row = trigram_buckets(text)
         sums = [np.bincount(row, weights=line[buckets], minlength=len(text)) * INDEPENDENT for line in model]
         flat = np.stack(sums, axis=1).ravel() if sums else np.zeros(0)
