@@ -38,8 +38,8 @@ KINDS = {
 #: A text without this character, or match of this expression, can't hold the kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 
-#: Values that must support a pattern, and scores that patterns and values need.
-SUPPORT, TRUSTED, CERTAIN = 5, 0.8, 0.9
+#: Values that must support a pattern, the share they must have of all its values, and scores that patterns and values need.
+SUPPORT, EVIDENCE, TRUSTED, CERTAIN = 5, 0.1, 0.8, 0.9
 
 #: Scores have settled once none moves by more than this. They only ever rise, to 1 at most, and settle within some ten turns.
 SETTLED, MOST_TURNS = 0.001, 100
@@ -144,13 +144,13 @@ def pattern_of(side: str, word: F.Column | str) -> F.Column:
 
 
 def words_beside(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``word, pattern, times``: how often each word that is no known data stands in each of ``patterns``."""
+    """``word, pattern`` for each time that a word stands in one of ``patterns`` and is no known data. ``word`` is a hash."""
     words = F.array_remove(split_words(F.lower(without_known_data(F.coalesce("text", F.lit(""))))), "")
     pairs = bind(words, lambda w: F.arrays_zip(w.alias("left"), F.slice(w, 2, F.size(w)).alias("right")))
     pairs = docs.select(F.explode_outer(pairs).alias("x")).where("x.right is not null").select("x.*")
     sides = [F.struct(pattern_of(side, near).alias("pattern"), F.col(word).alias("word")) for side, near, word in (("before", "left", "right"), ("after", "right", "left"))]
     found = pairs.select(F.explode(F.array(*sides)).alias("x")).select("x.*").join(patterns, "pattern", "left_semi")
-    return found.where(~F.col("word").contains(HIDDEN)).groupBy(F.xxhash64("word").alias("word"), "pattern").agg(F.count("*").alias("times"))
+    return found.where(~F.col("word").contains(HIDDEN)).select(F.xxhash64("word").alias("word"), "pattern")
 
 
 def trusted_values(seeds: DataFrame, docs: DataFrame) -> DataFrame:
@@ -164,12 +164,16 @@ def trusted_values(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     known = seeds.select("value", "kind", F.explode(sides).alias("x")).where("x.near != ''")
     known = staged(known.select("value", "kind", "x.side", F.xxhash64("x.side", "x.near").alias("pattern")).distinct(), "seed_patterns")
     counts = staged(known.groupBy("pattern", "side", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT), "patterns")
-    names = staged(counts.select("pattern").distinct(), "patterns")
-    edges = staged(words_beside(docs, names), "open_values")
+    # Ordinary words stand beside far too many others to give any away. An estimate, wrong by a tenth, finds most of them first.
+    open_words = words_beside(docs, counts.select("pattern").distinct()).groupBy("pattern").agg(F.approx_count_distinct("word", 0.1).alias("words"))
+    likely = counts.join(open_words, "pattern", "left").where(F.coalesce("words", F.lit(0)) * EVIDENCE <= 2 * F.col("seeds"))
+    names = staged(likely.select("pattern").distinct(), "patterns")
+    edges = staged(words_beside(docs, names).groupBy("word", "pattern").agg(F.count("*").alias("times")), "open_values")
     sizes = known.join(names, "pattern", "left_semi").groupBy("pattern").count().union(edges.groupBy("pattern").count())
-    sizes = sizes.groupBy("pattern").agg(F.sum("count").alias("size"))
+    sizes = staged(sizes.groupBy("pattern").agg(F.sum("count").alias("size")), "pattern_sizes")
     share = F.col("seeds") / F.col("size")
-    patterns = staged(counts.join(sizes, "pattern").select("pattern", "side", "kind", share.alias("share"), share.alias("trust")), "patterns")
+    patterns = counts.join(sizes, "pattern").where(share >= EVIDENCE).select("pattern", "side", "kind", share.alias("share"), share.alias("trust"))
+    patterns = staged(patterns, "patterns")
     doubt = F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))
     for _ in range(MOST_TURNS):
         score = 1 - F.exp(F.sum(doubt).over(Window.partitionBy("word", "kind")))
