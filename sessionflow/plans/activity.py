@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions import epoch_date
 from sessionflow.operators import activity as A
+from sessionflow.operators import journeys as J
 from sessionflow.operators import sessions as S
 from sessionflow.plans import sql as Q
 from sessionflow.sources import load_table
@@ -233,23 +234,61 @@ GROUP BY user_id, category, product
 """
 
 
-def daily_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each day's new users active on later days, over stored sessions and both deliveries."""
+def _active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, active_date`` from stored sessions and both deliveries, with repeats."""
     stored = load_table(spark, data_dir, "prior_sessions")
     seconds = [S.valid_events(load_table(spark, data_dir, t), UC).select("user_id", "event_ts") for t in ("shop_events", "new_events")]
     seconds += [stored.select("user_id", F.col(c).alias("event_ts")) for c in ("session_start_ts", "session_end_ts")]
     active = [s.select("user_id", epoch_date("event_ts").alias("active_date")) for s in seconds]
-    return A.user_retention(active[0].unionByName(active[1]).unionByName(active[2]).unionByName(active[3]))
+    return active[0].unionByName(active[1]).unionByName(active[2]).unionByName(active[3])
 
 
-DAILY_USER_RETENTION_SQL = f"""
-WITH seconds AS (
+def daily_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users active on later days, over stored sessions and both deliveries."""
+    return A.user_retention(_active_days(spark, data_dir))
+
+
+_ACTIVE_DAYS_SQL = f"""seconds AS (
   SELECT user_id, event_ts FROM {Q.valid_sql('shop_events', UC)} UNION SELECT user_id, event_ts FROM {Q.valid_sql('new_events', UC)}
   UNION SELECT user_id, session_start_ts FROM prior_sessions UNION SELECT user_id, session_end_ts FROM prior_sessions),
-days AS (SELECT DISTINCT user_id, CAST(make_timestamp(event_ts * 1000000) AS DATE) AS d FROM seconds),
+days AS (SELECT DISTINCT user_id, CAST(make_timestamp(event_ts * 1000000) AS DATE) AS d FROM seconds)"""
+
+DAILY_USER_RETENTION_SQL = f"""
+WITH {_ACTIVE_DAYS_SQL},
 cohorts AS (SELECT user_id, min(d) AS cohort_date FROM days GROUP BY user_id),
 sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM cohorts GROUP BY cohort_date)
 SELECT cohort_date, CAST(d - cohort_date AS INTEGER) AS day_number, cohort_users, count(*) AS active_users,
        CAST(count(*) AS DOUBLE) / cohort_users AS retention
 FROM days JOIN cohorts USING (user_id) JOIN sizes USING (cohort_date) GROUP BY cohort_date, d, cohort_users
 """
+
+
+def time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users who are back after each number of days, over stored sessions and both deliveries."""
+    return J.time_to_return(_active_days(spark, data_dir))
+
+
+TIME_TO_RETURN_SQL = f"""
+WITH {_ACTIVE_DAYS_SQL},
+ranked AS (SELECT user_id, d, row_number() OVER (PARTITION BY user_id ORDER BY d) AS place FROM days),
+waits AS (SELECT a.user_id, CAST(coalesce(b.d, (SELECT max(d) FROM days)) - a.d AS INTEGER) AS wait, b.d IS NOT NULL AS back
+          FROM ranked a LEFT JOIN ranked b ON a.user_id = b.user_id AND b.place = 2 WHERE a.place = 1),
+steps AS (SELECT wait AS day_number, (SELECT count(*) FROM waits o WHERE o.wait >= w.wait) AS at_risk, count(*) AS returned
+          FROM waits w WHERE back GROUP BY wait)
+SELECT *, 1 - (SELECT product(1 - o.returned / o.at_risk) FROM steps o WHERE o.day_number <= s.day_number) AS return_share FROM steps s
+"""
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category adds to the main delivery's purchases."""
+    return J.purchase_attribution(J.session_steps(load_table(spark, data_dir, "shop_events")).checkpoint())
+
+
+def traffic_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours at which a category's traffic moved to a new level in the main delivery."""
+    return J.traffic_level_shifts(load_table(spark, data_dir, "shop_events"))
+
+
+def frequent_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event sequences that many user-and-category sessions of the main delivery share."""
+    return J.frequent_session_paths(load_table(spark, data_dir, "shop_events"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import products as P
+from sessionflow.operators import recommendations as R
 from sessionflow.plans import sql as Q
 from sessionflow.sources import load_table
 
@@ -27,6 +28,11 @@ def product_co_session_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.co_session_rank(pairs, sp.select("category", "product"))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that each user is likely to open next, best first."""
+    return R.recommend_products(_session_products(spark, data_dir).checkpoint())
+
+
 _SESSION_PRODUCTS_SQL = f"""(SELECT DISTINCT category, user_id, s_start, product
     FROM {Q.tagged_sql(Q.valid_sql('shop_events', ('user_id', 'category', 'product')), UC)})"""
 

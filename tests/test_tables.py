@@ -58,6 +58,7 @@ CASES = {
     "ordered_session_funnel": (activity.ordered_session_funnel, activity.ORDERED_SESSION_FUNNEL_SQL),
     "category_transitions": (activity.category_transitions, activity.CATEGORY_TRANSITIONS_SQL),
     "abandoned_carts": (activity.abandoned_carts, activity.ABANDONED_CARTS_SQL),
+    "time_to_return": (activity.time_to_return, activity.TIME_TO_RETURN_SQL),
     "daily_user_retention": (activity.daily_user_retention, activity.DAILY_USER_RETENTION_SQL),
     "quarantine_invalid_events": (quality.quarantine_invalid_events, quality.QUARANTINE_INVALID_EVENTS_SQL),
     "line_shape_report": (quality.line_shape_report, quality.LINE_SHAPE_REPORT_SQL),
