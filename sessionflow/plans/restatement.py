@@ -3,13 +3,16 @@
 Late events can lengthen, join or open sessions, and only those of users and
 categories that the delivery names. Their sessions are worked out with and
 without the delivery, and the difference is added to the published figures; all
-other sessions stay unread by any window. The new figures, the changes and the
-delivery's name are published in one step, so a delivery is never added twice.
+other sessions stay unread by any window. The event seconds of each delivery are
+kept beside the report, so that the next one is compared with all before it. The
+new figures, the changes and the delivery's name are published in one step, so a
+delivery is never added twice.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +58,10 @@ def publish_report(spark: SparkSession, report_dir: str, events: DataFrame) -> N
 
 
 def restate(spark: SparkSession, report_dir: str, events: DataFrame, delivery: DataFrame, name: str) -> DataFrame:
-    """Bring the report of ``events`` up to date with a ``delivery``, and list what changed.
+    """Bring a report up to date with a ``delivery``, and list what changed.
 
-    The result has each figure before and after, for every category and day
+    ``events`` are those that the report was started with, without later
+    deliveries. The result has each figure before and after, for every category and day
     where one of them differs. A delivery that is already in the report, by its
     ``name``, changes nothing, and its changes are returned again.
     """
@@ -65,8 +69,9 @@ def restate(spark: SparkSession, report_dir: str, events: DataFrame, delivery: D
     version = current["deliveries"].get(name)
     if version is None:
         version = uuid.uuid4().hex
-        new = _seconds(delivery)
-        old = _seconds(events).join(new.select(*UC).distinct(), list(UC), "left_semi")
+        _seconds(delivery).write.parquet(f"{report_dir}/seconds/{version}")
+        new, *earlier = (spark.read.parquet(f"{report_dir}/seconds/{v}") for v in (version, *current["deliveries"].values()))
+        old = reduce(DataFrame.union, earlier, _seconds(events)).join(new.select(*UC).distinct(), list(UC), "left_semi")
         moved = _total(_user_days(old.union(new)).union(_user_days(old, -1))).where(" or ".join(f"{c} <> 0" for c in FIGURES))
         report = read_report(spark, report_dir)
         before = report.select(*DAY, *[F.col(c).alias(f"{c}_before") for c in FIGURES])

@@ -19,7 +19,7 @@ sessions open within the watermark delay, not with the stream's length.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ from sessionflow.operators import sessions as S
 
 UC = ("user_id", "category")
 GAP_SECONDS = 300
+
+#: Epoch seconds of a finished session's first and last event, beside the events tagged with it.
+SESSION_START, SESSION_END = "_sf_ss", "_sf_se"
 LATE_AFTER_SECONDS = 3600
 SHOP_SCHEMA = (
     "category string, product string, user_id string, event_time string, event_type string, received_at timestamp"
@@ -95,7 +98,8 @@ def session_stream(
     )
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append a stream's available rows to a Parquet folder, each exactly once."""
     return (
         df.writeStream.format("parquet")
         .option("path", path)
@@ -121,8 +125,8 @@ def run_session_stream(
     """
     cols = list(columns or stream.columns)
     ontime, late = split_late(stream, keys)
-    q1 = _file_sink(late.select(*cols), f"{out_dir}/late", f"{out_dir}/_checkpoints/late")
-    q2 = _file_sink(session_stream(ontime, keys, gap_seconds), f"{out_dir}/sessions", f"{out_dir}/_checkpoints/sessions")
+    q1 = file_sink(late.select(*cols), f"{out_dir}/late", f"{out_dir}/_checkpoints/late")
+    q2 = file_sink(session_stream(ontime, keys, gap_seconds), f"{out_dir}/sessions", f"{out_dir}/_checkpoints/sessions")
     q1.awaitTermination()
     q2.awaitTermination()
 
@@ -133,9 +137,15 @@ def run_sessionized_event_stream(
     keys: Sequence[str] = UC,
     gap_seconds: int = GAP_SECONDS,
     columns: Sequence[str] | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    name: str = "events",
 ) -> None:
     """Tag on-time rows into ``out_dir/events``; the others go to ``out_dir/late``.
 
+    ``finish`` may turn the tagged events of finished sessions into something
+    else to write, under ``name``; it also gets ``event_ts``, ``SESSION_START``
+    and ``SESSION_END``.
+
     The stream is first copied to ``out_dir/staged``, and sessions are built
     over that copy. Only their bounds are kept as state: each batch of
     finished sessions is joined with the staged rows of its time span and
@@ -144,16 +154,16 @@ def run_sessionized_event_stream(
     cols = list(columns or stream.columns)
     spark = stream.sparkSession
     staged = f"{out_dir}/staged"
-    _file_sink(stream.select(*cols), staged, f"{out_dir}/_checkpoints/staged").awaitTermination()
+    file_sink(stream.select(*cols), staged, f"{out_dir}/_checkpoints/staged").awaitTermination()
     copy = spark.readStream.schema(stream.select(*cols).schema).parquet(staged)
     ontime, late = split_late(copy, keys)
-    q1 = _file_sink(late.select(*cols), f"{out_dir}/late", f"{out_dir}/_checkpoints/late")
+    q1 = file_sink(late.select(*cols), f"{out_dir}/late", f"{out_dir}/_checkpoints/late")
 
     def write_events(batch: DataFrame, batch_id: int) -> None:
         found = batch.select(
             *keys,
-            F.col("session_start_ts").alias("_sf_ss"),
-            F.col("session_end_ts").alias("_sf_se"),
+            F.col("session_start_ts").alias(SESSION_START),
+            F.col("session_end_ts").alias(SESSION_END),
             "session_id",
             format_session_time("session_start_ts").alias("session_start_ts"),
             format_session_time("session_end_ts").alias("session_end_ts"),
@@ -163,10 +173,9 @@ def run_sessionized_event_stream(
             rows, _ = split_late(spark.read.schema(copy.schema).parquet(staged), keys)
             # Valid times sort as text, so the scan skips files outside the span.
             near = rows.where(F.col("event_time").between(*span))
-            tagged = S.assign_sessions(near, found, keys, "event_ts", "_sf_ss", "_sf_se")
-            tagged.select(*cols, "session_id", "session_start_ts", "session_end_ts").write.mode("overwrite").parquet(
-                f"{out_dir}/events/batch={batch_id}"
-            )
+            tagged = S.assign_sessions(near, found, keys, "event_ts", SESSION_START, SESSION_END)
+            done = finish(tagged) if finish else tagged.select(*cols, "session_id", "session_start_ts", "session_end_ts")
+            done.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
         found.unpersist()
 
     q2 = (

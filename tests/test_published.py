@@ -54,3 +54,16 @@ def test_a_delivery_restates_the_report_once(spark, tmp_path):
         ]
         after = sorted((r.category, str(r.session_date), *r[2:]) for r in RS.read_report(spark, report).collect())
         assert after == [("lamps", "2026-03-01", 1, 1, 660), ("toys", "2026-03-02", 1, 1, 0), ("toys", "2026-03-03", 1, 1, 0)]
+
+
+def test_deliveries_that_touch_the_same_session(spark, tmp_path):
+    report, whole = str(tmp_path / "report"), str(tmp_path / "whole")
+    # The second delivery's event lies within a gap of the first one's only, and joins it to the stored session.
+    times = [["00:00:00", "00:12:00"], ["00:08:00"], ["00:04:00"], ["00:04:00", "00:16:00"]]
+    parts = [spark.createDataFrame([("ada", "lamps", f"2026-03-02 {t}") for t in part], EVENTS) for part in times]
+    RS.publish_report(spark, report, parts[0])
+    for number, part in enumerate(parts[1:]):
+        RS.restate(spark, report, parts[0], part, f"delivery {number}")
+    RS.publish_report(spark, whole, parts[0].union(parts[1]).union(parts[2]).union(parts[3]))
+    assert RS.read_report(spark, report).collect() == RS.read_report(spark, whole).collect()
+    assert [r.duration_sec for r in RS.read_report(spark, report).collect()] == [960]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sessionflow.operators import sessions as S
+from sessionflow.streaming import deliveries as D
 from sessionflow.streaming import sessions as ST
 
 BASE = dt.datetime(2026, 3, 2)
@@ -83,3 +84,36 @@ def test_tagged_events_and_category_report_across_restarts(spark, tmp_path):
     late = spark.read.parquet(f"{tagged}/late").collect()
     assert sorted((r.user_id, r.event_time) for r in late) == [("u", "2026-03-02 00:03:20"), ("w", "2026-03-07 18:53:20")]
     assert sorted(tuple(r) for r in ST.category_report(spark, report).collect()) == [("c", 2, 1, 600, 0), ("d", 2, 1, 0, 0)]
+
+
+def _action(user, sec, kind, product="p", recv_delay=0, cat="c"):
+    return (cat, product, *_row(user, sec, recv_delay)[2:4], kind, _row(user, sec, recv_delay)[5])
+
+
+def test_each_cart_is_reminded_of_once(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    heartbeat = [(None, None, None, "2100-01-01 00:00:00", None, dt.datetime(2100, 1, 1))]
+    first = [_action("u", 0, "add_to_cart"), _action("u", 10, "add_to_cart", "q"), _action("u", 20, "purchase", "q"), _action("u", 30, "add_to_cart", None)]
+    # An hour's pause belongs to the visit, a second more doesn't; the third row comes too late.
+    second = [_action("u", 3630, "view"), _action("v", 3640, "add_to_cart", cat=None), _action("u", 40, "remove_from_cart", recv_delay=3700)]
+    third = [_action("u", 7231, "add_to_cart"), _action("w", 20000, "view")]
+    found = []
+    for i, rows in enumerate([first, second, third, heartbeat, heartbeat]):
+        _land(spark, land, rows, 1_000_000_000_000 + 10_000 * i)
+        D.run_cart_reminder_stream(ST.read_event_stream(spark, land, files_per_trigger=1), out)
+        if i > 2:
+            found.append(sorted((r.user_id, r["product"], r.added_ts - r.reminder_ts) for r in spark.read.parquet(f"{out}/reminders").collect()))
+    assert found[-1] == [("u", "p", -7230), ("u", "p", -3600)]
+
+
+def test_events_delivered_again_pass_once(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    first = [_row("u", 0, 5), _row("u", 0, 3), _row(None, 0, 1), ("c", "p", "u", "soon", "view", BASE)]
+    second = [_row("u", 0, 500_000), _row(None, 0, 9), _row("v", 500_000, 0)]
+    third = [_row("w", 800_000, 0), _row("u", 0, 800_000), _row("v", 500_000, 300_000)]
+    for i, rows in enumerate([first, second, third]):
+        _land(spark, land, rows, 1_000_000_000_000 + 10_000 * i)
+        D.run_redelivery_filter_stream(ST.read_event_stream(spark, land, files_per_trigger=1), out)
+    passed = [(r.user_id, (r.received_at - BASE).total_seconds()) for r in spark.read.parquet(f"{out}/events").collect()]
+    assert sorted(passed, key=str) == sorted([("u", 3), (None, 1), ("v", 500_000), ("w", 800_000)], key=str)
+    assert sorted(r.event_time for r in spark.read.parquet(f"{out}/aside").collect()) == ["2026-03-02 00:00:00", "soon"]
