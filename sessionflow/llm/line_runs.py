@@ -32,8 +32,12 @@ _GAP = r"[\x20\x09-\x0D]+"
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """The lines whose text occurs more than once."""
-    again = lines.groupBy("line").count().where("count > 1").select("line")
+    """The lines whose text occurs more than once.
+
+    The repeated ones are staged first: Spark can split a common line's rows
+    over several tasks only if the other side comes as it is stored.
+    """
+    again = staged(lines.groupBy("line").count().where("count > 1").select("line"), "repeats")
     return lines.join(again, "line")
 
 

@@ -190,15 +190,15 @@ def near_duplicates(
     classes = staged(named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "classes")
 
     spread = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    first = spread.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
+    first = spread.groupBy("band").agg(F.min(F.struct("node", "n_shingles")).alias("first"), F.count("*").alias("members")).where("members > 1")
     shared = staged(spread.join(first, "band"), "bands")
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = staged(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "candidates")
 
-    sizes = classes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
     alike = f"100 * least(n_a, n_shingles) >= {int(percent)} * greatest(n_a, n_shingles)"
-    stars = shared.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b"), "n_shingles").distinct()
-    stars = stars.join(sizes, "a").where(alike).select("a", "b").distinct()
+    stars = shared.where("first.node <> node").select(F.col("first.node").alias("a"), F.col("first.n_shingles").alias("n_a"), F.col("node").alias("b"), "n_shingles")
+    # Staged, so that Spark can split the rows of a document with very many copies over several tasks.
+    stars = staged(stars.where(alike).select("a", "b").distinct(), "stars")
     links = staged(similar_pairs(stars, texts, shingle_words, percent), "similar")
 
     grouped = staged(connected_components(links), "grouped")

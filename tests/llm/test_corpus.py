@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from corpus_pipeline import near_dedup
+from corpus_pipeline import near_dedup, run
 from sessionflow.llm import near_duplicates as N
 from sessionflow.llm.line_runs import remove_repeated_runs
 from sessionflow.llm.packing import pack
@@ -126,3 +126,22 @@ def test_page_language_on_pages_not_learned_from(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").selectExpr("page_id", "regexp_extract(url, '/(en|de|fr|es)/', 1) as truth").where("truth <> ''")
     found = table_page_languages(spark, f"{data_dir}/sf0.001").join(pages, "page_id").collect()
     assert len(found) > 20 and sum(r.lang == r.truth for r in found) >= 0.95 * len(found)
+
+
+def test_whole_pipeline(spark, data_dir, tmp_path):
+    documents = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    odd = spark.createDataFrame([(-1, None, "en", None), (-2, "", None, "web"), (None, "a b c", None, None)], "doc_id long, text string, lang string, source string")
+    docs = documents.limit(60).unionByName(odd, allowMissingColumns=True)
+    docs.union(documents.limit(60)).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").write.parquet(str(tmp_path / "benchmark.parquet"))
+    pieces = run(spark, str(tmp_path)).collect()
+    assert len({(r.doc_id, r.start) for r in pieces}) == len(pieces) > 20
+    lengths = defaultdict(int)
+    for r in pieces:
+        lengths[r.doc_id, r.doc_tokens] += r.length
+    assert all(tokens == length for (_, tokens), length in lengths.items())
+    assert {r.doc_id for r in pieces} <= {r.doc_id for r in documents.collect()}
+    empty = tmp_path / "empty"
+    docs.limit(0).write.parquet(str(empty / "documents.parquet"))
+    spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").write.parquet(str(empty / "benchmark.parquet"))
+    assert run(spark, str(empty)).count() == 0
