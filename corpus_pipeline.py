@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept and returns those it
 keeps; the last returns the pieces of the packed sequences. Between stages the
 documents are written as Parquet and read again.
+
+Documents without text, or without words in it, fail the quality rules. Equal
+rows are one document too many and go with the near duplicates; rows without a
+doc_id are never anyone's duplicate. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -38,9 +42,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_duplicates(docs, percent=NEAR_PERCENT).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, and one of equal rows."""
+    ids = near_duplicates(docs, percent=NEAR_PERCENT).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    ids = staged(ids.where("not kept or rows > 1"), "duplicate-ids")
+    once = docs.join(ids, "doc_id", "left_anti")
+    repeated = docs.join(ids.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(repeated).select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
