@@ -7,6 +7,7 @@ from sessionflow.functions.time import (
     epoch_hour_start,
     format_session_time,
     parse_event_time,
+    read_event_time,
     seconds_to_ntz,
     to_epoch_seconds,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "format_session_time",
     "parse_event_time",
     "random_session_id",
+    "read_event_time",
     "seconds_to_ntz",
     "session_id",
     "to_epoch_seconds",

@@ -18,6 +18,14 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The cast after it rejects impossible values (30 February, second 61).
 _STRICT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# What mending accepts besides: see read_event_time.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+_LOOSE_TIME = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(?:\.[0-9]+)?Z?\z"
+
+#: 9999-12-31 23:59:59, the last second that a four-digit year can name.
+LAST_SECOND = 253402300799
+
 
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -39,6 +47,20 @@ def parse_event_time(c: str | Column) -> Column:
     ).cast("long")
 
 
+def read_event_time(c: str | Column) -> Column:
+    """Epoch second of an event time in any of the forms that deliveries use, else null.
+
+    Besides the strict form these are day-first dates (``dd/MM/yyyy``), a ``T``
+    between date and time, missing leading zeros, a fraction (dropped), a final
+    ``Z``, white space at the ends, and the epoch second itself. Times that don't
+    exist, such as 30 February or second 61, give null.
+    """
+    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    time = F.regexp_extract(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"), _LOOSE_TIME, 1)
+    number = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
+    return F.coalesce(F.unix_timestamp(time.try_cast("timestamp_ntz")).cast("long"), F.when(number <= LAST_SECOND, number))
+
+
 def to_epoch_seconds(c: str | Column, data_type: str) -> Column:
     """Epoch seconds of a time column of any supported type.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions import epoch_date, parse_event_time
+from sessionflow.functions import epoch_date, parse_event_time, read_event_time
 from sessionflow.sources.event_log import EVENT_COLUMNS
 
 #: Reasons a row cannot be sessionized, in the order they are checked.
@@ -79,6 +79,30 @@ def normalize_key(c: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
+def mend_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(each event once with mended keys and time, unusable rows as received with ``reason``).
+
+    ``category`` and ``user_id`` are normalized, an empty one counting as
+    missing, and times are read in any known form. Rows that then agree in
+    category, product, user, second and type are one event: it keeps their earliest
+    ``received_at`` and their number as ``copies``, so copies and unusable rows
+    add up to the input.
+    """
+    keys = {f"_sf_{c}": F.nullif(normalize_key(F.col(c)), F.lit("")) for c in ("user_id", "category")}
+    tagged = events.withColumns(keys | {"_sf_ts": read_event_time("event_time")}).withColumn(
+        "reason",
+        F.when(F.col("_sf_user_id").isNull(), "null_user")
+        .when(F.col("_sf_category").isNull(), "null_category")
+        .when(F.col("event_time").isNull(), "null_time")
+        .when(F.col("_sf_ts").isNull(), "bad_time"),
+    )
+    mended = tagged.where("reason is null").groupBy(
+        F.col("_sf_category").alias("category"), "product", F.col("_sf_user_id").alias("user_id"), F.col("_sf_ts").alias("event_ts"), "event_type"
+    )
+    clean = mended.agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
+    return clean, tagged.where("reason is not null").select(*events.columns, "reason")
+
+
 def key_spelling_variants(df: DataFrame, columns: Sequence[str] = ("category", "user_id")) -> DataFrame:
     """Stored spellings whose normalized form has at least two spellings."""
     parts = []

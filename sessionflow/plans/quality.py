@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionflow.functions import epoch_date
 from sessionflow.operators import quality as QC
 from sessionflow.plans import sql as Q
 from sessionflow.sources import fresh_path, load_table
@@ -90,3 +91,39 @@ SELECT category, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date, c
   max(CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT) - ({Q.epoch_sql('event_time')})) AS max_delay_sec
 FROM shop_events GROUP BY ALL
 """
+
+
+def clean_event_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One event table from both deliveries, with spellings and times mended and each event once.
+
+    ``out_dir`` receives ``events/``, by the UTC date of the event, and
+    ``set_aside/`` with the rows that can't be mended and why.
+    """
+    out_dir = out_dir or fresh_path(spark, "clean_events")
+    clean, unusable = QC.mend_events(load_table(spark, data_dir, "shop_events").unionByName(load_table(spark, data_dir, "new_events")))
+    dated = clean.withColumn("event_date", epoch_date("event_ts"))
+    dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{out_dir}/events")
+    unusable.write.parquet(f"{out_dir}/set_aside")
+    return spark.read.schema(dated.schema).parquet(f"{out_dir}/events").select(*clean.columns)
+
+
+# White space at the ends, by Unicode's rules.
+_STRIPPED = "regexp_replace({0}, '^[\\s\\x0B\\x85\\p{{Z}}]+|[\\s\\x0B\\x85\\p{{Z}}]+$', '', 'g')"
+_CLOCK = "[ T](\\d{1,2}):(\\d{1,2}):(\\d{1,2})(\\.\\d+)?Z?"
+
+CLEAN_EVENT_TABLE_SQL = f"""
+WITH stripped AS (
+  SELECT *, {_STRIPPED.format("event_time")} AS t FROM (SELECT * FROM shop_events UNION ALL SELECT * FROM new_events)),
+mended AS (
+  SELECT nullif(lower({_STRIPPED.format("category")}), '') AS category, product, nullif(lower({_STRIPPED.format("user_id")}), '') AS user_id,
+    CASE WHEN regexp_full_match(t, '\\d+') THEN TRY_CAST(t AS BIGINT)
+      WHEN regexp_full_match(t, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}{_CLOCK}')
+        THEN CAST(epoch(try_strptime(regexp_replace(replace(t, 'T', ' '), '(\\.\\d+)?Z?$', ''), '%Y-%m-%d %H:%M:%S')) AS BIGINT)
+      WHEN regexp_full_match(t, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}{_CLOCK}')
+        THEN CAST(epoch(try_strptime(regexp_replace(replace(t, 'T', ' '), '(\\.\\d+)?Z?$', ''), '%d/%m/%Y %H:%M:%S')) AS BIGINT)
+    END AS event_ts, event_type, received_at
+  FROM stripped)
+SELECT category, product, user_id, event_ts, event_type, min(received_at) AS received_at, count(*) AS copies
+FROM mended WHERE category IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY category, product, user_id, event_ts, event_type
+"""

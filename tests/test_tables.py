@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sessionflow.plans import activity, event_table, export, job, products, quality, restatement, shop, store, stored
+from sessionflow.plans import activity, event_table, export, history, job, products, quality, restatement, shop, store, stored
 from tests.oracle import compare, duckdb_rows
 
 CASES = {
@@ -63,6 +63,8 @@ CASES = {
     "quarantine_invalid_events": (quality.quarantine_invalid_events, quality.QUARANTINE_INVALID_EVENTS_SQL),
     "line_shape_report": (quality.line_shape_report, quality.LINE_SHAPE_REPORT_SQL),
     "duplicate_event_rows": (quality.duplicate_event_rows, quality.DUPLICATE_EVENT_ROWS_SQL),
+    "clean_event_table": (quality.clean_event_table, quality.CLEAN_EVENT_TABLE_SQL),
+    "day_figures_as_known": (history.day_figures_as_known, history.DAY_FIGURES_AS_KNOWN_SQL),
     "redelivered_events": (quality.redelivered_events, quality.REDELIVERED_EVENTS_SQL),
     "late_arrival_report": (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     "upsert_session_store": (store.upsert_session_store, store.UPSERT_SESSION_STORE_SQL),
