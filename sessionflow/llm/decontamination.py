@@ -9,18 +9,22 @@ search, and matches that continue one another are joined to the longest ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import functools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm import words as W
 from sessionflow.llm.annotate import annotate, struct_array
 from sessionflow.llm.staging import free_name
 from sessionflow.llm.text_statistics import covered, sums
-from sessionflow.sources.tables import load_table
+from sessionflow.sources.published import children
+from sessionflow.sources.tables import fresh_path, load_table
 
 #: Words that must match in a row; a shorter item must match as a whole.
 WINDOW = 13
@@ -171,17 +175,31 @@ def _merge(one: str, two: str) -> F.Column:
     return merged.withField("hit_from", F.transform(spans, lambda x: x["a"])).withField("hit_to", F.transform(spans, lambda x: x["b"]))
 
 
-def _parts(benchmark: DataFrame, most_bytes: int) -> Iterator[tuple[list[str], pa.Array]]:
-    """The items in parts of bounded size, one at a time."""
-    ids, texts, held = [], [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null").toLocalIterator():
-        ids.append(row[0])
-        texts.append(row[1])
-        held += len(row[1])
-        if held >= most_bytes:
-            yield ids, pa.array(texts, pa.large_string())
-            ids, texts, held = [], [], 0
-    yield ids, pa.array(texts, pa.large_string())
+def _write_parts(benchmark: DataFrame, most_bytes: int) -> list[str]:
+    """Write the items to the shared folder in parts of little over ``most_bytes``, and return the parts' folders."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
+    size = F.octet_length("text").cast("long")
+    total = items.agg(F.sum(size)).first()[0]
+    if total is None:
+        return []
+    # Items are dealt evenly by hash, and a share that got too much is cut once more.
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(total // most_bytes + 1))
+    before = F.sum(size).over(Window.partitionBy("share").orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, -1))
+    cut = F.floor(F.coalesce(before, F.lit(0)) / most_bytes)
+    path = fresh_path(spark, "benchmark")
+    items.withColumn("share", share).withColumn("part", F.concat_ws("-", "share", cut)).drop("share").write.partitionBy("part").parquet(path)
+    return [f"{path}/{name}" for name in children(spark, path) if name.startswith("part=")]
+
+
+@functools.lru_cache(maxsize=1)
+def _part_overlap(folder: str | None, window: int) -> Callable[[pa.Array], pa.Array]:
+    """``overlap_with`` the items in one folder, read by the task that needs them; without a folder there are none."""
+    if folder is None:
+        return overlap_with([], pa.array([], pa.large_string()), window)
+    files, path = FileSystem.from_uri(folder)
+    items = pq.read_table(path, filesystem=files, columns=["item_id", "text"], partitioning=None).sort_by([("item_id", "ascending"), ("text", "ascending")])
+    return overlap_with(items["item_id"].to_pylist(), items["text"].combine_chunks().cast(pa.large_string()), window)
 
 
 def benchmark_overlap(
@@ -191,13 +209,18 @@ def benchmark_overlap(
 
     A null or empty text has no words and no overlap, an item without id or
     text is left out, and items that share an id count as one. Equal rows get
-    equal results; an empty table on either side is allowed.
+    equal results; an empty table on either side is allowed. Tasks read the items
+    from ``spark.checkpoint.dir``, one part at a time, so Arrow must know its kind
+    of storage (a mounted folder, HDFS or an object store).
     """
-    parts = _parts(benchmark, benchmark_bytes)
-    found = annotate(docs, overlap_with(*next(parts), window), name, OVERLAP, [*keep, "text"] if "text" not in keep else keep)
-    for part in parts:
+    def with_part(folder: str | None) -> Callable[[pa.Array], pa.Array]:
+        return lambda texts: _part_overlap(folder, window)(texts)
+
+    first, *more = _write_parts(benchmark, benchmark_bytes) or [None]
+    found = annotate(docs, with_part(first), name, OVERLAP, [*keep, "text"] if "text" not in keep else keep)
+    for part in more:
         other = free_name(found, "other")
-        found = annotate(found, overlap_with(*part, window), other, OVERLAP, found.columns).withColumn(name, _merge(name, other)).drop(other)
+        found = annotate(found, with_part(part), other, OVERLAP, found.columns).withColumn(name, _merge(name, other)).drop(other)
     return found.select(*[f"`{c}`" for c in keep], name)
 
 
