@@ -85,6 +85,22 @@ def test_values_with_line_breaks_read_back_whole(spark, tmp_path):
     assert {r.user_id: r.product.replace("\r\n", "\n") for r in back} == {"x": "a\nb", "y": "c\nd", "z": "e"}
 
 
+def test_one_report_file_is_written_and_read_in_parallel(spark, tmp_path):
+    # Made-up texts with line breaks, quotes, escape characters and rows of nulls only.
+    rows = [("a\r\nb", "\n x\ny \t"), (None, None), (None, None), ("\x1bq \x1bn", '"\\'), ("c\\nd", "z")] * 40
+    out = str(tmp_path / "report")
+    write_report(spark.createDataFrame(rows, "product string, user_id string").repartition(7), out)
+    assert len([f for f in os.listdir(out) if f.startswith(("part-", "joined-"))]) == 1
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        back = read_report(spark, out, "product string, user_id string")
+        assert back.rdd.getNumPartitions() > 2
+        found = [tuple(r) for r in back.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(found, key=str) == sorted([("a\r\nb", "x\ny"), (None, None), (None, None), ("q \x1bn", '"\\'), ("c\\nd", "z")] * 40, key=str)
+
+
 def test_to_events_binds_by_position(spark):
     df = spark.createDataFrame([(1, None, "u\n", "n/a", 2.5, "more")], "a int, b string, c string, d string, e double, f string")
     out = to_events(df)
