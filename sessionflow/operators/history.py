@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions import epoch_date
 from sessionflow.operators import sessions as S
-from sessionflow.sources import fresh_path
+from sessionflow.sources import fresh_path, small_tasks
 
 UC = ("user_id", "category")
 
@@ -50,7 +50,8 @@ def figures_as_known(events: DataFrame, gap_seconds: int = S.GAP_SECONDS) -> Dat
     received = epoch_date(F.floor(F.unix_micros("received_at") / 1_000_000))
     valid = S.valid_events(events.where("received_at is not null"), UC).select(*UC, "event_ts", received.alias("known_on"))
     path = fresh_path(spark, "known-seconds")
-    valid.groupBy(*UC, "event_ts").agg(F.min("known_on").alias("known_on")).write.parquet(path)
+    with small_tasks(spark):
+        valid.groupBy(*UC, "event_ts").agg(F.min("known_on").alias("known_on")).write.parquet(path)
     # One value for each day of arrivals.
     days = sorted(r[0] for r in valid.select("known_on").distinct().collect())
 
@@ -66,6 +67,11 @@ def figures_as_known(events: DataFrame, gap_seconds: int = S.GAP_SECONDS) -> Dat
     total = by_user.withColumn("distinct_users", users).groupBy("session_date", "day").agg(
         *[F.sum(c).alias(c) for c in ("sessions", "distinct_users", "duration_sec")]
     )
+    # A row for each session day and arrival day, so all that follows is small.
+    path = fresh_path(spark, "moved-figures")
+    with small_tasks(spark):
+        total.write.parquet(path)
+    total = spark.read.parquet(path)
     by_day = Window.partitionBy("session_date").orderBy("day")
     standing = total.select(
         "session_date", "day", F.lead("day").over(by_day).alias("next"), *[F.sum(c).over(by_day).alias(c) for c in ("sessions", "distinct_users", "duration_sec")]

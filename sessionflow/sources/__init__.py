@@ -9,7 +9,7 @@ from sessionflow.sources.event_log import (
     to_events,
 )
 from sessionflow.sources.report_files import read_report, write_report
-from sessionflow.sources.tables import fresh_path, load_table, shared_dir
+from sessionflow.sources.tables import fresh_path, load_table, session_settings, shared_dir, small_tasks
 
 __all__ = [
     "EVENT_COLUMNS",
@@ -20,7 +20,9 @@ __all__ = [
     "read_event_log",
     "read_events",
     "read_report",
+    "session_settings",
     "shared_dir",
+    "small_tasks",
     "to_events",
     "write_report",
 ]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.plans.export import write_sessionized_by_day
-from sessionflow.sources import shared_dir
+from sessionflow.sources import shared_dir, small_tasks
 
 
 def test_cluster_without_shared_folder_is_refused():
@@ -34,3 +34,13 @@ def test_large_days_are_split_and_other_days_stay(spark, tmp_path):
     write_sessionized_by_day(spark.range(7).select(text, day(3)), out)
     counts = {str(r.event_date): r["count"] for r in spark.read.parquet(out).groupBy("event_date").count().collect()}
     assert counts == {"2026-03-02": 20_000, "2026-03-03": 7}
+
+
+def test_small_tasks_share_out_a_large_shuffle(spark, tmp_path):
+    before = dict(spark.conf.getAll)
+    with pytest.raises(InterruptedError), small_tasks(spark):
+        spark.range(2_000_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).groupBy("text").count().write.parquet(str(tmp_path / "out"))
+        raise InterruptedError
+    # The session itself shuffles into eight parts.
+    assert len(list((tmp_path / "out").glob("part-*"))) > 8
+    assert dict(spark.conf.getAll) == before

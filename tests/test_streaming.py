@@ -117,3 +117,5 @@ def test_events_delivered_again_pass_once(spark, tmp_path):
     passed = [(r.user_id, (r.received_at - BASE).total_seconds()) for r in spark.read.parquet(f"{out}/events").collect()]
     assert sorted(passed, key=str) == sorted([("u", 3), (None, 1), ("v", 500_000), ("w", 800_000)], key=str)
     assert sorted(r.event_time for r in spark.read.parquet(f"{out}/aside").collect()) == ["2026-03-02 00:00:00", "soon"]
+    # State that lies on disk is saved as changes.
+    assert list((tmp_path / "out" / "_checkpoints" / "events" / "state").rglob("*.changelog"))
