@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions import epoch_date
 from sessionflow.operators import sessions as S
 from sessionflow.plans import sql as Q
-from sessionflow.sources import fresh_path, load_table
+from sessionflow.sources import fresh_path, load_table, small_tasks
 from sessionflow.sources.published import newest, publish
 
 UC = ("user_id", "category")
@@ -53,7 +53,8 @@ def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
 def publish_report(spark: SparkSession, report_dir: str, events: DataFrame) -> None:
     """Start a report with the sessions of ``events``."""
     version = uuid.uuid4().hex
-    _total(_user_days(_seconds(events))).write.parquet(f"{report_dir}/figures/{version}")
+    with small_tasks(spark):
+        _total(_user_days(_seconds(events))).write.parquet(f"{report_dir}/figures/{version}")
     publish(spark, report_dir, 0, {"figures": version, "deliveries": {}})
 
 
@@ -69,7 +70,8 @@ def restate(spark: SparkSession, report_dir: str, events: DataFrame, delivery: D
     version = current["deliveries"].get(name)
     if version is None:
         version = uuid.uuid4().hex
-        _seconds(delivery).write.parquet(f"{report_dir}/seconds/{version}")
+        with small_tasks(spark):
+            _seconds(delivery).write.parquet(f"{report_dir}/seconds/{version}")
         new, *earlier = (spark.read.parquet(f"{report_dir}/seconds/{v}") for v in (version, *current["deliveries"].values()))
         old = reduce(DataFrame.union, earlier, _seconds(events)).join(new.select(*UC).distinct(), list(UC), "left_semi")
         moved = _total(_user_days(old.union(new)).union(_user_days(old, -1))).where(" or ".join(f"{c} <> 0" for c in FIGURES))
@@ -77,7 +79,8 @@ def restate(spark: SparkSession, report_dir: str, events: DataFrame, delivery: D
         before = report.select(*DAY, *[F.col(c).alias(f"{c}_before") for c in FIGURES])
         changes = moved.join(before, list(DAY), "left").na.fill(0, [f"{c}_before" for c in FIGURES])
         pairs = [x for c in FIGURES for x in (F.col(f"{c}_before"), (F.col(f"{c}_before") + F.col(c)).alias(f"{c}_after"))]
-        changes.select(*DAY, *pairs).write.parquet(f"{report_dir}/changes/{version}")
+        with small_tasks(spark):
+            changes.select(*DAY, *pairs).write.parquet(f"{report_dir}/changes/{version}")
         changed = spark.read.parquet(f"{report_dir}/changes/{version}")
         after = changed.where("sessions_after > 0").select(*DAY, *[F.col(f"{c}_after").alias(c) for c in FIGURES])
         report.join(changed, list(DAY), "left_anti").unionByName(after).write.parquet(f"{report_dir}/figures/{version}")
