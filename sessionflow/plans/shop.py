@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionflow.operators import reports as R
 from sessionflow.operators import sessions as S
 from sessionflow.plans import sql as Q
-from sessionflow.sources import load_table, to_events
+from sessionflow.sources import fresh_path, load_table, small_tasks, to_events
 
 SHOP = "shop_events"
 UC = ("user_id", "category")
@@ -25,6 +25,15 @@ def _shop(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, SHOP)
 
 
+def _kept(sessions: DataFrame, name: str) -> DataFrame:
+    """Sessions written to the shared folder by as many tasks as the events ask for, and read back."""
+    spark = sessions.sparkSession
+    path = fresh_path(spark, name)
+    with small_tasks(spark):
+        sessions.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- parsing and per-event views --------------------------------------------
 
 
@@ -90,8 +99,7 @@ FROM {Q.sessions_sql('shop_events', UC)}
 
 def sessions_by_user_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user-and-category session with its bounds and size."""
-    s = S.sessions(_shop(spark, data_dir), UC)
-    return s.select("session_id", "user_id", "category", "session_start_ts", "session_end_ts", "event_count")
+    return _kept(S.sessions(_shop(spark, data_dir), UC).select("session_id", *UC, "session_start_ts", "session_end_ts", "event_count"), "sessions")
 
 
 SESSIONS_BY_USER_CATEGORY_SQL = f"""
@@ -102,8 +110,7 @@ FROM {Q.sessions_sql('shop_events', UC)}
 
 def sessions_by_user_category_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user, category and product session with its bounds."""
-    s = S.sessions(_shop(spark, data_dir), UCP)
-    return s.select("session_id", "user_id", "category", "product", "session_start_ts", "session_end_ts")
+    return _kept(S.sessions(_shop(spark, data_dir), UCP).select("session_id", *UCP, "session_start_ts", "session_end_ts"), "product_sessions")
 
 
 SESSIONS_BY_USER_CATEGORY_PRODUCT_SQL = f"""

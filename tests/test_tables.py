@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.plans import activity, event_table, export, history, job, products, quality, restatement, shop, store, stored
+from sessionflow.sources import tables
 from tests.oracle import compare, duckdb_rows
 
 CASES = {
@@ -163,3 +164,14 @@ def _unreadable(spark, folder):
 
     ev = job.read_events(spark, folder).where("user_id is not null and category is not null")
     return ev.where(parse_event_time("event_time").isNull()).count()
+
+
+def test_sessions_are_dealt_by_size(spark, tmp_path, monkeypatch):
+    rows = [("lamps", f"lamp {i % 7}", f"user {i}", "2026-03-02 00:00:00", "page_view", None) for i in range(3000)]
+    spark.createDataFrame(rows, shop.SHOP_COLUMNS.replace(",", " string,") + " timestamp").write.parquet(f"{tmp_path}/shop_events.parquet")
+    for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        monkeypatch.setitem(tables._SMALL_TASKS, f"spark.sql.adaptive.{name}", "4k")
+    for query in (shop.sessions_by_user_category, shop.sessions_by_user_category_product):
+        found = query(spark, str(tmp_path))
+        assert found.count() == 3000
+        assert len(found.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
