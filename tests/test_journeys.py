@@ -187,6 +187,15 @@ def test_recommended_products_share_sessions_with_those_opened(spark):
     assert {(r.user_id, r["product"]) for r in found} == {("dee", "shade"), ("dee", "cord")}
 
 
+def test_recommendations_are_the_same_in_many_blocks_of_users(spark):
+    rows = [(f"user {u}", "lamps", f"lamp {(u * 7 + i * i) % 23}", time_text(60 * i), "page_view") for u in range(40) for i in range(4)]
+    opened = P.session_products(spark.createDataFrame(rows, EVENTS)).checkpoint()
+    whole, blocks = ({(r.user_id, r["product"]) for r in R.recommend_products(opened, top=30, block_ratings=n).collect()} for n in (1000, 5))
+    own = {(u, p) for u, _, p, _, _ in rows}
+    related = {(u, q) for u, p in own for v, o in own if o == p for w, q in own if w == v} - own
+    assert whole == blocks == related
+
+
 def test_numbers_have_no_gaps(spark):
     rows = spark.createDataFrame([(str(i % 700), i % 3) for i in range(3000)], "a string, b int")
     assert sorted(r.n for r in R.numbered(rows, ["a", "b"], "n").collect()) == list(range(2100))
