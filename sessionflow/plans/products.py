@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionflow.operators import products as P
 from sessionflow.operators import recommendations as R
 from sessionflow.plans import sql as Q
-from sessionflow.sources import load_table
+from sessionflow.sources import load_table, shared_dir
 
 UC = ("user_id", "category")
 
@@ -23,7 +23,9 @@ def product_co_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_co_session_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of products within their category over the co-session graph."""
-    sp = _session_products(spark, data_dir)
+    shared_dir(spark)
+    # Both the pairs and the list of products need them.
+    sp = _session_products(spark, data_dir).checkpoint()
     pairs = P.co_session_pairs(sp, UC)
     return P.co_session_rank(pairs, sp.select("category", "product"))
 

@@ -7,6 +7,7 @@ import itertools
 import numpy as np
 
 from sessionflow.operators import products as P
+from sessionflow.plans import products as plans
 
 EVENTS = "user_id string, category string, product string, event_time string"
 
@@ -73,3 +74,18 @@ def test_rank_matches_power_iteration(spark):
         assert abs(got[("k", p)] - v) < 1e-8
     assert abs(sum(v for (c, _), v in got.items() if c == "k") - 1) < 1e-9
     assert got[("z", "q")] == 1.0
+
+
+def test_rank_cuts_sessions_once(spark, tmp_path, monkeypatch):
+    rows = [("u", "k", p, f"2026-03-02 00:00:0{i}") for i, p in enumerate("ab")] + [("v", "k", "c", "2026-03-02 00:00:00")]
+    spark.createDataFrame(rows, EVENTS).write.parquet(str(tmp_path / "shop_events.parquet"))
+    pairs, read = P.co_session_pairs, []
+
+    def noted(sp, keys):
+        read.extend(sp.inputFiles())
+        return pairs(sp, keys)
+
+    monkeypatch.setattr(P, "co_session_pairs", noted)
+    got = {r["product"]: r.score for r in plans.product_co_session_rank(spark, str(tmp_path)).collect()}
+    assert read == []  # session products are kept by then, not made anew from the events
+    assert got["a"] == got["b"] > got["c"]
