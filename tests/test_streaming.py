@@ -83,7 +83,10 @@ def test_tagged_events_and_category_report_across_restarts(spark, tmp_path):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     late = spark.read.parquet(f"{tagged}/late").collect()
     assert sorted((r.user_id, r.event_time) for r in late) == [("u", "2026-03-02 00:03:20"), ("w", "2026-03-07 18:53:20")]
-    assert sorted(tuple(r) for r in ST.category_report(spark, report).collect()) == [("c", 2, 1, 600, 0), ("d", 2, 1, 0, 0)]
+    found = ST.category_report(spark, report)
+    assert sorted(tuple(r) for r in found.collect()) == [("c", 2, 1, 600, 0), ("d", 2, 1, 0, 0)]
+    # Users are counted in small tasks by then, whatever the reader's settings are.
+    assert not [f for f in found.inputFiles() if "/users/" in f]
 
 
 def _action(user, sec, kind, product="p", recv_delay=0, cat="c"):
