@@ -122,3 +122,18 @@ def test_events_delivered_again_pass_once(spark, tmp_path):
     assert sorted(r.event_time for r in spark.read.parquet(f"{out}/aside").collect()) == ["2026-03-02 00:00:00", "soon"]
     # State that lies on disk is saved as changes.
     assert list((tmp_path / "out" / "_checkpoints" / "events" / "state").rglob("*.changelog"))
+
+
+def test_sessions_are_cut_from_small_pieces_of_files(spark, tmp_path, monkeypatch):
+    sink, pieces = ST.file_sink, {}
+
+    def noted(df, path, checkpoint):
+        pieces[path.rsplit("/", 1)[1]] = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return sink(df, path, checkpoint)
+
+    monkeypatch.setattr(ST, "file_sink", noted)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    _land(spark, str(tmp_path / "land"), [_row("u", 0, 1)], 1_000_000_000_000)
+    ST.run_session_stream(ST.read_event_stream(spark, str(tmp_path / "land")), str(tmp_path / "out"))
+    assert pieces["sessions"] == "16m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
