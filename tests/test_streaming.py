@@ -137,3 +137,20 @@ def test_sessions_are_cut_from_small_pieces_of_files(spark, tmp_path, monkeypatc
     ST.run_session_stream(ST.read_event_stream(spark, str(tmp_path / "land")), str(tmp_path / "out"))
     assert pieces["sessions"] == "16m"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_events_meet_only_the_bounds_of_their_sessions(spark, tmp_path, monkeypatch):
+    assign, columns = S.assign_sessions, []
+
+    def noted(events, table, *rest):
+        columns.append(table.columns)
+        return assign(events, table, *rest)
+
+    monkeypatch.setattr(S, "assign_sessions", noted)
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    heartbeat = [(None, None, None, "2100-01-01 00:00:00", None, dt.datetime(2100, 1, 1))]
+    for i, rows in enumerate([[_row("u", 0, 1)], heartbeat, heartbeat]):
+        _land(spark, land, rows, 1_000_000_000_000 + 10_000 * i)
+        ST.run_sessionized_event_stream(ST.read_event_stream(spark, land), out)
+    assert columns == [["user_id", "category", ST.SESSION_START, ST.SESSION_END]]
+    assert [r.session_id for r in spark.read.parquet(f"{out}/events").collect()] == ["#u#c#1772409600"]
