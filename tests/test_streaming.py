@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from sessionflow.operators import sessions as S
 from sessionflow.streaming import deliveries as D
@@ -154,3 +155,11 @@ def test_events_meet_only_the_bounds_of_their_sessions(spark, tmp_path, monkeypa
         ST.run_sessionized_event_stream(ST.read_event_stream(spark, land), out)
     assert columns == [["user_id", "category", ST.SESSION_START, ST.SESSION_END]]
     assert [r.session_id for r in spark.read.parquet(f"{out}/events").collect()] == ["#u#c#1772409600"]
+
+
+def test_only_cart_actions_meet_their_visits(spark):
+    events = spark.createDataFrame([("u", "c", "p", "add_to_cart", 5)], "user_id string, category string, product string, event_type string, event_ts long")
+    visits = spark.createDataFrame([("u", 0, 9)], f"user_id string, {ST.SESSION_START} long, {ST.SESSION_END} long")
+    left = D.left_in_cart(S.assign_sessions(events, visits, ["user_id"], "event_ts", ST.SESSION_START, ST.SESSION_END))
+    assert re.search(r"Join [\s\S]*Filter .*event_type#\d+ IN ", left._jdf.queryExecution().optimizedPlan().toString())
+    assert [tuple(r) for r in left.collect()] == [("u", "c", "p", 5, 3609)]
