@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -39,6 +39,12 @@ GRID = 512
 #: Distinct words whose tokens a worker remembers.
 CACHE_WORDS = 1 << 20
 
+#: Words given to the tokenizer at once; what it returns for each takes far more memory than the ids.
+TOKENIZED_WORDS = 4096
+
+#: Text bytes between two choices of cuts.
+STRETCH_BYTES = 4 << 20
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -63,19 +69,24 @@ class WordEncoder:
 
     def learn(self, names: np.ndarray, texts: list[str]) -> None:
         """Tokenize words with the hashes ``names``, in order and none of them known."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        sizes, ids = np.zeros(len(texts), np.int32), [self.ids]
+        for a in range(0, len(texts), TOKENIZED_WORDS):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts[a : a + TOKENIZED_WORDS], add_special_tokens=False)]
+            sizes[a : a + len(encoded)] = list(map(len, encoded))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
         at = np.searchsorted(self.names, names)
         self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes, self.names = np.insert(self.sizes, at, sizes), np.insert(self.names, at, names)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
+        self.ids = np.concatenate(ids)
 
     def __call__(self, words: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many each word has."""
         names, where, which = np.unique(W.word_hashes(words), return_index=True, return_inverse=True)
         if len(self.names) > CACHE_WORDS:
             self.forget()
-        new = np.isin(names, self.names, assume_unique=True, invert=True)
+        at = np.searchsorted(self.names, names)
+        new = at == len(self.names)
+        new[~new] = self.names[at[~new]] != names[~new]
         data = words.data.tobytes()
         self.learn(names[new], [data[words.starts[w] : words.ends[w]].decode("utf-8", "replace") for w in where[new]])
         at = np.searchsorted(self.names, names)[which]
@@ -189,6 +200,16 @@ class Packer:
         return out
 
 
+def pack_batches(batches: Iterable[pa.RecordBatch], encode: WordEncoder, packer: Packer) -> Iterator[pa.RecordBatch]:
+    """The pieces of all documents (doc_id, text). Words are encoded in small blocks, to hold little memory at once."""
+    for stretch in W.blocks(batches, "text", STRETCH_BYTES):
+        for block in W.blocks([stretch], "text"):
+            words = W.split_words(block.column("text"), W.SPACED)
+            packer.add(block.column("doc_id").to_pylist(), words, *encode(words))
+        yield packer.take()
+    yield packer.take(final=True)
+
+
 def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack the documents (doc_id, text), in the order they are stored, into sequences of ``sequence_tokens`` or fewer.
 
@@ -200,13 +221,8 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_path)
         packer = Packer(sequence_tokens, TaskContext.get().partitionId() << 33)
-        for block in W.blocks(batches, "text"):
-            words = W.split_words(block.column("text"), W.SPACED)
-            packer.add(block.column("doc_id").to_pylist(), words, *encode(words))
-            yield packer.take()
-        yield packer.take(final=True)
+        return pack_batches(batches, word_encoder(tokenizer_path), packer)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, PIECES)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes and rows handled at once; a single longer text is still taken whole.
-BLOCK_BYTES, BLOCK_ROWS = 4 << 20, 4096
+BLOCK_BYTES, BLOCK_ROWS = 1 << 20, 4096
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import near_dedup, run
 from sessionflow.llm import near_duplicates as N
 from sessionflow.llm.line_runs import remove_repeated_runs
-from sessionflow.llm.packing import pack
+from sessionflow.llm.packing import Packer, WordEncoder, pack, pack_batches
 from sessionflow.llm.page_language import table_page_languages
 from sessionflow.llm.shards import draw_without_replacement, matrix_line, shuffle_into_shards
 
@@ -122,6 +124,28 @@ def test_packing_is_an_exact_round_trip(make_docs, rng):
     assert sum(0 if n & (n - 1) == 0 else 256 - n for n in lengths) < 0.15 * sum(lengths)
 
 
+def test_packing_holds_little_memory_at_once(rng):
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenize, asked = encoder.tokenizer.encode_batch_fast, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.append(len(texts))
+            return tokenize(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"{rng.randrange(50_000):x}" for _ in range(700)) for _ in range(2000)]  # made-up words, 7 MB
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        tokens = sum(sum(x["length"].to_pylist()) for x in pack_batches([batch], encoder, Packer(4096, 0)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens > 2000 * 700 and max(asked) <= 4096
+    assert peak < 60 << 20
+
+
 def test_page_language_on_pages_not_learned_from(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").selectExpr("page_id", "regexp_extract(url, '/(en|de|fr|es)/', 1) as truth").where("truth <> ''")
     found = table_page_languages(spark, f"{data_dir}/sf0.001").join(pages, "page_id").collect()
